@@ -378,7 +378,7 @@ LOGS_RECONCILE_SQL = f"""
 WITH c AS (
   SELECT count(*) AS raw_rows,
          count(DISTINCT log_file_name) AS raw_files,
-         count(*) FILTER (WHERE json_valid(raw_log) AND json_type(raw_log) = 'OBJECT') AS parsed_rows
+         count(*) FILTER (WHERE CASE WHEN json_valid(raw_log) THEN json_type(raw_log) = 'OBJECT' END) AS parsed_rows
   FROM game_logs),
 t AS (SELECT count(*) AS typed_with_ip FROM ({TYPED_LOGS_SQL})),
 e AS (SELECT count(*) AS enhanced FROM ({ENHANCED_LOGS_SQL}))
