@@ -35,7 +35,8 @@ def haversine_m(lng1: Column, lat1: Column, lng2: Column, lat2: Column) -> Colum
     dphi = p2 - p1
     dlmb = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    # Clamp rounding overshoot; a NULL input stays NULL (least() would skip it).
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.when(a > 1.0, F.lit(1.0)).otherwise(a)))
 
 
 def fmt8(x: Column) -> Column:

@@ -198,7 +198,7 @@ TRAIL_LENGTHS_SQL = f"""
 WITH p AS (
   SELECT *, lead(lng) OVER w AS lng2, lead(lat) OVER w AS lat2
   FROM ({TRAIL_POINTS_SQL}) WINDOW w AS (PARTITION BY sequence_1 ORDER BY point_seq))
-SELECT sequence_1, trail_name, count(*) AS n_points, coalesce(sum({HAVERSINE_SQL}), 0.0) AS length_m
+SELECT sequence_1, trail_name, count(*) AS n_points, coalesce(sum(CASE WHEN lng2 IS NOT NULL THEN {HAVERSINE_SQL} END), 0.0) AS length_m
 FROM p GROUP BY sequence_1, trail_name
 """
 
