@@ -40,7 +40,7 @@ def is_json_object(raw: Column) -> Column:
 def has_key(raw: Column, key: str) -> Column:
     """True when the text is a JSON object holding ``key`` (even with a JSON null)."""
     v = F.try_parse_json(raw)
-    return F.try_variant_get(v, f"$.{key}").isNotNull()
+    return F.try_variant_get(v, f"$.{key}", "variant").isNotNull()
 
 
 def variant_type_name(v: Column) -> Column:

@@ -39,7 +39,7 @@ def _norm(v, digits: int):
     if isinstance(v, (dt.date, dt.time)):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
