@@ -20,6 +20,7 @@ from cairn.functions.clock import hour_chunk_of, minutes_crossed, time_of_day_na
 from cairn.functions.documents import (TYPED_LOG_COLUMNS, has_key, is_json_object, log_document,
                                        typed_log_fields)
 from cairn.functions.network import ip_block, ipv4_to_int
+from cairn.operators.merge import insert_new
 from cairn.operators.range_join import interval_join
 from cairn.operators.sequence import with_next
 from cairn.tables import new_location, read_table, write_and_reload
@@ -257,6 +258,35 @@ def logs_without_address(game_logs: DataFrame) -> DataFrame:
 
 
 
+MERGE_KEYS = ["gamer_name", "game_event_utc", "game_event_name"]
+
+
+def merge_enhanced(target: str, source: DataFrame) -> DataFrame:
+    """Insert-only merge of ``source`` into the curated table at ``target`` on gamer,
+    event name and UTC time: only rows without an equal key in the target are
+    appended (a NULL key part never matches, so such rows are always inserted; source
+    copies are not deduplicated). Existing rows are never updated or deleted."""
+    spark = source.sparkSession
+    try:
+        current = spark.read.parquet(target).select(*ENHANCED_COLUMNS)
+    except Exception:
+        current = spark.createDataFrame([], source.select(*ENHANCED_COLUMNS).schema)
+    insert_new(current, source.select(*ENHANCED_COLUMNS), MERGE_KEYS).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def merge_logs_enhanced(spark: SparkSession, root: str, out: str | None = None, runs: int = 2) -> DataFrame:
+    """Merge the enhanced rows into an initially empty curated table ``runs`` times;
+    repeated runs add only rows whose key has a NULL part. The source is written once
+    so every run merges the same stored rows."""
+    source = logs_enhanced(spark, root)
+    target = out or new_location(spark, "curated_logs")
+    result = None
+    for _ in range(runs):
+        result = merge_enhanced(target, source)
+    return result
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 # Plain SQL statements of what the jobs above return, over the raw tables
 # registered as views under their own names. Tests run them with DuckDB.
@@ -394,3 +424,9 @@ SELECT log_file_name, log_file_row_id, load_ts, raw_log FROM game_logs
 WHERE NOT coalesce(CASE WHEN json_valid(raw_log) AND json_type(raw_log) = 'OBJECT'
                         THEN CAST(raw_log AS JSON)->>'user_login' = 'pixelmoth' END, false)
 """
+
+MERGE_LOGS_ENHANCED_SQL = f"""
+WITH e AS ({ENHANCED_LOGS_SQL})
+SELECT * FROM e
+UNION ALL SELECT * FROM e WHERE gamer_name IS NULL OR game_event_utc IS NULL OR game_event_name IS NULL
+"""

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from cairn.functions.geo import fmt8, haversine_m
 from cairn.operators.sequence import with_next
-from cairn.tables import read_table
+from cairn.sources.files import list_files
+from cairn.tables import new_location, read_table
 
 BLOCK = 4096
 TRAIL_KEYS = ["sequence_1", "trail_name"]
@@ -140,12 +141,39 @@ def trail_top_points(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return top_points(_points(spark, root), k)
 
 
+def export_points(raw: DataFrame, location: str) -> DataFrame:
+    """Publish a typed extract of trail points (all rows, repeats kept) as Parquet at
+    ``location``, coordinates put right and rounded to ``decimal(11,8)``, stamped with
+    the exporting user."""
+    out = raw.select("trail_name", F.col("sequence_2").alias("point_seq"),
+                     F.round("latitude", 8).cast("decimal(11,8)").alias("lng"),
+                     F.round("longitude", 8).cast("decimal(11,8)").alias("lat"), "elevation",
+                     F.current_user().alias("exported_by"))
+    out.write.mode("overwrite").parquet(location)
+    return raw.sparkSession.read.parquet(location)
+
+
+def lake_export_trails(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write the trail extract to an open-format location and return what was written."""
+    return export_points(read_table(spark, root, "trail_points"), location or new_location(spark, "trail_extract"))
+
+
+def directory_listing(spark: SparkSession, folder: str, points: DataFrame) -> DataFrame:
+    """Files of a folder (names relative to it, sizes; contents not read), each
+    attached to its trail by the file name ``trail_<sequence_1>.json``."""
+    files = list_files(spark, folder).withColumn(
+        "_seq", F.regexp_extract("relative_path", r"^trail_([0-9]+)\.json$", 1).try_cast("bigint"))
+    per_trail = points.groupBy("sequence_1", "trail_name").agg(F.count_distinct("point_seq").alias("n_points"))
+    return files.join(per_trail, files["_seq"] == per_trail["sequence_1"], "left").select(
+        "relative_path", "size", "trail_name", "n_points")
+
+
 # ------------------------------------------------------- GeoJSON feature files
 
 FEATURE_COLLECTION_SCHEMA = (
-    "struct<type:string,crs:struct<type:string,properties:struct<name:string>>,"
-    "features:array<struct<type:string,properties:struct<Name:string>,"
-    "geometry:struct<type:string,coordinates:array<array<double>>>>>>")
+    "type string, crs struct<type:string,properties:struct<name:string>>, "
+    "features array<struct<type:string,properties:struct<Name:string>,"
+    "geometry:struct<type:string,coordinates:array<array<double>>>>>")
 
 
 def read_feature_points(spark: SparkSession, path: str) -> DataFrame:
