@@ -13,10 +13,13 @@ blocks concatenated in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.geo import fmt8, haversine_m
+from cairn.functions.geo import METRES_PER_DEGREE, fmt8, haversine_m
+from cairn.operators.polyline_distance import pair_distances
 from cairn.operators.sequence import with_next
 from cairn.sources.files import list_files
 from cairn.tables import new_location, read_table
@@ -168,6 +171,51 @@ def directory_listing(spark: SparkSession, folder: str, points: DataFrame) -> Da
         "relative_path", "size", "trail_name", "n_points")
 
 
+def adjacent_pair_segments(points: DataFrame) -> DataFrame:
+    """Planar segments of each pair (trail, next higher trail): every trail is the
+    polyline through its points; both are projected with
+    ``x = lng * 111,195.08 * cos(mean lat of the pair's points)``, ``y = lat * 111,195.08``."""
+    trails_ = points.groupBy("sequence_1").agg(F.sum("lat").alias("_slat"), F.count(F.lit(1)).alias("_n"))
+    # One row per trail: the pairing window runs over the trail summary.
+    pairs = trails_.select(F.col("sequence_1").alias("sequence_1_a"),
+                           F.lead("sequence_1").over(Window.orderBy("sequence_1")).alias("sequence_1_b"),
+                           "_slat", "_n",
+                           F.lead("_slat").over(Window.orderBy("sequence_1")).alias("_slat_b"),
+                           F.lead("_n").over(Window.orderBy("sequence_1")).alias("_n_b")).where(
+        F.col("sequence_1_b").isNotNull())
+    pairs = pairs.select("sequence_1_a", "sequence_1_b", F.cos(F.radians(
+        (F.col("_slat") + F.col("_slat_b")) / (F.col("_n") + F.col("_n_b")))).alias("_cos"))
+    nxt = with_next(points.select("sequence_1", "point_seq", "lng", "lat"), ["sequence_1"], ["point_seq"],
+                    ["lng", "lat"], chunk=_block(F.col("point_seq")))
+    seg = nxt.select("sequence_1", "lng", "lat", F.coalesce("next_lng", "lng").alias("lng2"),
+                     F.coalesce("next_lat", "lat").alias("lat2"))
+    k = F.lit(METRES_PER_DEGREE)
+    sides = []
+    for side, col in (("a", "sequence_1_a"), ("b", "sequence_1_b")):
+        j = seg.join(pairs, seg["sequence_1"] == pairs[col])
+        sides.append(j.select("sequence_1_a", "sequence_1_b", F.lit(side).alias("side"),
+                              (F.col("lng") * k * F.col("_cos")).alias("x1"), (F.col("lat") * k).alias("y1"),
+                              (F.col("lng2") * k * F.col("_cos")).alias("x2"), (F.col("lat2") * k).alias("y2")))
+    return sides[0].unionByName(sides[1])
+
+
+def pair_distance(points: DataFrame, scratch: str, levels: int | None = None) -> DataFrame:
+    """Least distance in metres between each trail and the next higher trail."""
+    segs = adjacent_pair_segments(points).withColumn(
+        "pair_id", F.struct("sequence_1_a", "sequence_1_b"))
+    if levels is None:
+        most = segs.groupBy("pair_id", "side").count().agg(F.max("count")).first()[0] or 1
+        levels = max(1, min(20, math.ceil(math.log2(math.sqrt(most))) + 2))
+    d = pair_distances(segs.select("pair_id", "side", "x1", "y1", "x2", "y2"), levels, scratch)
+    return d.select(F.col("pair_id.sequence_1_a").alias("sequence_1_a"),
+                    F.col("pair_id.sequence_1_b").alias("sequence_1_b"), F.col("distance").alias("distance_m"))
+
+
+def trail_pair_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Least distance between each trail and the next higher trail, 0 where they cross."""
+    return pair_distance(_points(spark, root), new_location(spark, "trail_pairs"))
+
+
 # ------------------------------------------------------- GeoJSON feature files
 
 FEATURE_COLLECTION_SCHEMA = (
@@ -205,6 +253,15 @@ def trails_and_boundaries(points: DataFrame, feature_points: DataFrame) -> DataF
 
 # ----------------------------------------------------- reference SQL (DuckDB)
 
+def _psd(px: str, py: str, x1: str, y1: str, x2: str, y2: str) -> str:
+    """SQL for the planar distance from point (px, py) to segment (x1, y1)-(x2, y2)."""
+    dx, dy = f"({x2}-{x1})", f"({y2}-{y1})"
+    t = (f"greatest(0.0, least(1.0, CASE WHEN {dx}*{dx}+{dy}*{dy} > 0 THEN (({px}-{x1})*{dx}+({py}-{y1})*{dy})"
+         f"/({dx}*{dx}+{dy}*{dy}) ELSE 0.0 END))")
+    return f"sqrt(pow({px}-({x1}+{t}*{dx}), 2) + pow({py}-({y1}+{t}*{dy}), 2))"
+
+
+
 TRAIL_POINTS_SQL = """
 SELECT DISTINCT sequence_1, trail_name, sequence_2 AS point_seq, latitude AS lng, longitude AS lat, elevation
 FROM trail_points
@@ -250,3 +307,29 @@ TRAIL_TOP_POINTS_SQL = f"""
 SELECT trail_name, point_seq, elevation, lng, lat FROM ({TRAIL_POINTS_SQL})
 WHERE elevation IS NOT NULL ORDER BY elevation DESC, trail_name, point_seq LIMIT 100
 """
+
+TRAIL_PAIR_DISTANCE_SQL = f"""
+WITH p AS ({TRAIL_POINTS_SQL}),
+t AS (SELECT sequence_1, sum(lat) AS slat, count(*) AS n FROM p GROUP BY sequence_1),
+pr AS (SELECT sequence_1 AS a, lead(sequence_1) OVER (ORDER BY sequence_1) AS b, slat,
+              lead(slat) OVER (ORDER BY sequence_1) AS slat_b, n, lead(n) OVER (ORDER BY sequence_1) AS n_b FROM t),
+pairs AS (SELECT a, b, cos(radians((slat + slat_b) / (n + n_b))) AS c FROM pr WHERE b IS NOT NULL),
+s AS (SELECT sequence_1, lng, lat,
+             coalesce(lead(lng) OVER w, lng) AS lng2, coalesce(lead(lat) OVER w, lat) AS lat2
+      FROM p WINDOW w AS (PARTITION BY sequence_1 ORDER BY point_seq)),
+sa AS (SELECT pairs.a, pairs.b, lng * 111195.08 * c AS x1, lat * 111195.08 AS y1,
+              lng2 * 111195.08 * c AS x2, lat2 * 111195.08 AS y2 FROM s JOIN pairs ON s.sequence_1 = pairs.a),
+sb AS (SELECT pairs.a, pairs.b, lng * 111195.08 * c AS x1, lat * 111195.08 AS y1,
+              lng2 * 111195.08 * c AS x2, lat2 * 111195.08 AS y2 FROM s JOIN pairs ON s.sequence_1 = pairs.b),
+ab AS (SELECT sa.a, sa.b, sa.x1 AS ax1, sa.y1 AS ay1, sa.x2 AS ax2, sa.y2 AS ay2,
+              sb.x1 AS bx1, sb.y1 AS by1, sb.x2 AS bx2, sb.y2 AS by2 FROM sa JOIN sb ON sa.a = sb.a AND sa.b = sb.b),
+d AS (
+  SELECT a, b,
+    CASE WHEN ((ax2-ax1)*(by1-ay1) - (ay2-ay1)*(bx1-ax1)) * ((ax2-ax1)*(by2-ay1) - (ay2-ay1)*(bx2-ax1)) < 0
+          AND ((bx2-bx1)*(ay1-by1) - (by2-by1)*(ax1-bx1)) * ((bx2-bx1)*(ay2-by1) - (by2-by1)*(ax2-bx1)) < 0
+         THEN 0.0 ELSE least(
+      {_psd('ax1','ay1','bx1','by1','bx2','by2')}, {_psd('ax2','ay2','bx1','by1','bx2','by2')},
+      {_psd('bx1','by1','ax1','ay1','ax2','ay2')}, {_psd('bx2','by2','ax1','ay1','ax2','ay2')}) END AS dist
+  FROM ab)
+SELECT a AS sequence_1_a, b AS sequence_1_b, min(dist) AS distance_m FROM d GROUP BY a, b
+"""
