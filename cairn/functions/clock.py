@@ -2,7 +2,7 @@
 
 Event times are wall-clock UTC values (``timestamp_ntz``); local times are computed
 with ``convert_timezone`` from UTC to a per-row IANA zone, and minute arithmetic is
-done on epoch microseconds, so the session's ``spark.sql.session.timeZone`` cannot
+done on calendar dates and wall-clock fields, so the session's ``spark.sql.session.timeZone`` cannot
 change any result.
 """
 
@@ -26,7 +26,6 @@ TIME_OF_DAY_BANDS = [
 ]
 
 EVENT_TIME_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -55,20 +54,21 @@ def time_of_day_lookup(spark):
     return spark.createDataFrame(rows, "hour int, tod_name string")
 
 
-def epoch_micros_of(name: str) -> Column:
-    """Microseconds since the epoch of the ``timestamp_ntz`` column ``name``."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{name}`)")
+def epoch_minute_of(name: str) -> Column:
+    """Minutes since 1970-01-01 00:00 of the ``timestamp_ntz`` column ``name``, from its
+    calendar date and wall-clock fields (no time zone is involved)."""
+    c = F.col(name)
+    return F.unix_date(F.to_date(c)).cast("bigint") * 1440 + F.hour(c) * 60 + F.minute(c)
 
 
 def minutes_crossed(start_name: str, end_name: str) -> Column:
     """Whole minutes from ``start`` to ``end`` counted as minute boundaries crossed:
     both times are cut to the minute, then subtracted (10:00:59 to 10:01:01 is 1)."""
-    s = F.floor(epoch_micros_of(start_name) / F.lit(60_000_000))
-    e = F.floor(epoch_micros_of(end_name) / F.lit(60_000_000))
-    return (e - s).cast("bigint")
+    return (epoch_minute_of(end_name) - epoch_minute_of(start_name)).cast("bigint")
 
 
 def hour_chunk_of(name: str) -> Column:
-    """Hour number since the epoch of a ``timestamp_ntz`` column, for splitting long
-    per-key sequences into ordered chunks."""
-    return F.floor(epoch_micros_of(name) / F.lit(3_600_000_000)).cast("bigint")
+    """Hours since the epoch of a ``timestamp_ntz`` column, for splitting long per-key
+    sequences into ordered chunks."""
+    c = F.col(name)
+    return F.unix_date(F.to_date(c)).cast("bigint") * 24 + F.hour(c)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.clock import parse_event_time
@@ -15,6 +15,27 @@ TYPED_LOG_COLUMNS = ["log_file_name", "log_file_row_id", "datetime_iso8601",
                      "user_event", "user_login", "ip_address"]
 
 
+LOG_KEYS = ["datetime_iso8601", "user_event", "user_login", "ip_address"]
+
+
+def with_log_fields(df: DataFrame, raw: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the raw text fields ``_datetime_iso8601``, ``_user_event``,
+    ``_user_login`` and ``_ip_address`` of the JSON document in ``raw`` (NULL when
+    the key is absent or JSON null, or the document does not parse).
+
+    ``json_tuple`` parses each document once for all keys, and as a generator it
+    keeps later filters on the fields above it, so the optimizer cannot push them
+    down as separate re-parses of the document."""
+    return df.select(*keep, F.json_tuple(F.col(raw), *LOG_KEYS).alias(*[f"_{k}" for k in LOG_KEYS]))
+
+
+def typed_log_values() -> list[Column]:
+    """Typed columns from the fields added by :func:`with_log_fields`."""
+    return [parse_event_time(F.col("_datetime_iso8601")).alias("datetime_iso8601"),
+            F.col("_user_event").alias("user_event"), F.col("_user_login").alias("user_login"),
+            F.col("_ip_address").alias("ip_address")]
+
+
 def log_document(raw: Column) -> Column:
     """Parse a log document into a struct of its text fields. A document that does not
     parse gives a struct of NULLs; a key that is absent or JSON null gives NULL."""

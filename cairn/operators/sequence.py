@@ -17,18 +17,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.tables import new_location, write_and_reload
+
 
 def with_next(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-              chunk: Column, prefix: str = "next_") -> DataFrame:
+              chunk: Column, prefix: str = "next_", materialize: bool = True) -> DataFrame:
     """Add ``<prefix><v>`` for each ``v`` in ``values`` (its value on the following row
     of the same key in ``order``) and ``has_next`` (false on the key's last row).
 
     ``chunk`` must be non-decreasing along ``order`` within a key (for example the
     hour of the first order column). Rows tying on every order column keep an
     arbitrary relative order, as ``lead`` does.
+
+    With ``materialize`` the input is first written to the shared folder, so the two
+    branches (rows and per-chunk heads) read stored rows instead of recomputing the
+    input plan twice.
     """
     ck = "_chunk"
     base = df.withColumn(ck, chunk)
+    if materialize:
+        base = write_and_reload(base, new_location(df.sparkSession, "next_in_group"))
     vals = F.struct(*[F.col(v).alias(v) for v in values])
     w = Window.partitionBy(*keys, ck).orderBy(*order)
     out = base.withColumn("_lead", F.lead(vals).over(w))

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.clock import hour_chunk_of, minutes_crossed, time_of_day_name, utc_to_local
-from cairn.functions.documents import (TYPED_LOG_COLUMNS, has_key, is_json_object, log_document,
-                                       typed_log_fields)
+from cairn.functions.documents import has_key, is_json_object, typed_log_values, with_log_fields
 from cairn.functions.network import ip_block, ipv4_to_int
 from cairn.operators.merge import insert_new
 from cairn.operators.range_join import interval_join
@@ -40,15 +39,14 @@ def type_logs(game_logs: DataFrame) -> DataFrame:
     """One typed row per raw row whose document is a JSON object carrying a non-null
     ``ip_address`` (older-feed rows without an address and unparsable documents are
     left out; repeats are kept)."""
-    doc = log_document(F.col("raw_log"))
-    return (game_logs.select("log_file_name", "log_file_row_id", doc.alias("_d"))
-            .where(F.col("_d.ip_address").isNotNull())
-            .select("log_file_name", "log_file_row_id", *typed_log_fields(F.col("_d"))))
+    fields = with_log_fields(game_logs, "raw_log", ["log_file_name", "log_file_row_id"])
+    return (fields.where(F.col("_ip_address").isNotNull())
+            .select("log_file_name", "log_file_row_id", *typed_log_values()))
 
 
 def type_game_logs(spark: SparkSession, root: str) -> DataFrame:
     """Typed view over both feed versions of ``game_logs``."""
-    return type_logs(read_table(spark, root, "game_logs"))
+    return type_logs(read_table(spark, root, "game_logs", spread=True))
 
 
 def add_ip_number(typed: DataFrame) -> DataFrame:
@@ -197,10 +195,8 @@ def event_time_in_zone(spark: SparkSession, root: str, zone: str = "America/Denv
 def daily_gamers_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct gamers per UTC day (HyperLogLog++, mergeable partial
     aggregates, so the shuffle carries one sketch per day and partition)."""
-    doc = log_document(F.col("raw_log"))
-    ev = (read_table(spark, root, "game_logs").select(doc.alias("_d"))
-          .select(F.to_date(typed_log_fields(F.col("_d"))[0]).alias("event_date"),
-                  F.col("_d.user_login").alias("user_login"))
+    fields = with_log_fields(read_table(spark, root, "game_logs", spread=True), "raw_log", [])
+    ev = (fields.select(F.to_date(typed_log_values()[0]).alias("event_date"), F.col("_user_login").alias("user_login"))
           .where(F.col("event_date").isNotNull() & F.col("user_login").isNotNull()))
     return ev.groupBy("event_date").agg(F.approx_count_distinct("user_login", rsd).cast("bigint").alias("gamers"))
 
@@ -217,10 +213,9 @@ def file_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def logs_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Row counts between log layers, with the drop from the previous row layer.
     Raw, parsed and typed counts come from one scan with conditional counts."""
-    raw = read_table(spark, root, "game_logs")
-    doc = log_document(F.col("raw_log"))
-    one = raw.select(is_json_object(F.col("raw_log")).alias("_obj"),
-                     doc["ip_address"].isNotNull().alias("_ip")).agg(
+    raw = read_table(spark, root, "game_logs", spread=True)
+    one = with_log_fields(raw, "raw_log", ["raw_log"]).select(
+        is_json_object(F.col("raw_log")).alias("_obj"), F.col("_ip_address").isNotNull().alias("_ip")).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_if("_obj").alias("parsed_rows"),
         F.count_if("_ip").alias("typed_with_ip"))
     layers = one.select(F.expr("stack(3, 0, 'raw_rows', raw_rows, 2, 'parsed_rows', parsed_rows, "
@@ -243,10 +238,10 @@ def purge_gamer_logs(spark: SparkSession, root: str, gamer: str = "pixelmoth",
                      out: str | None = None) -> DataFrame:
     """Delete every raw row of one gamer and write the table as a new version. Rows
     whose gamer is unknown (unparsable document, NULL or absent login) stay."""
-    raw = read_table(spark, root, "game_logs")
-    login = log_document(F.col("raw_log"))["user_login"]
-    kept = raw.where(~F.coalesce(login == F.lit(gamer), F.lit(False)))
-    return write_and_reload(kept.select("log_file_name", "log_file_row_id", "load_ts", "raw_log"),
+    cols = ["log_file_name", "log_file_row_id", "load_ts", "raw_log"]
+    fields = with_log_fields(read_table(spark, root, "game_logs", spread=True), "raw_log", cols)
+    kept = fields.where(~F.coalesce(F.col("_user_login") == F.lit(gamer), F.lit(False)))
+    return write_and_reload(kept.select(*cols),
                             out or new_location(spark, "game_logs_purged"))
 
 

@@ -16,6 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.functions.clock import hour_chunk_of
 from cairn.operators.sequence import global_row_number
 from cairn.tables import new_location, read_table, write_and_reload
 
@@ -151,13 +152,11 @@ def contact_directory(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(read_table(spark, root, "franchise").select(*cols)).distinct())
 
 
-def order_keys(order_header: DataFrame, start: int = 1, step: int = 2,
-               bucket_seconds: int = 3600) -> DataFrame:
+def order_keys(order_header: DataFrame, start: int = 1, step: int = 2) -> DataFrame:
     """``order_uid = start + step * (rank - 1)`` with rank over all orders by
     ``order_ts`` then ``order_id``. Ranks come from per-hour row numbers plus hour
     offsets, so no window holds the whole table."""
-    bucket = F.floor(F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', order_ts)")
-                     / F.lit(bucket_seconds)).cast("bigint")
+    bucket = hour_chunk_of("order_ts")
     ranked = global_row_number(order_header.select("order_id", "order_ts"),
                                [F.col("order_ts"), F.col("order_id")], bucket, "_rank")
     return ranked.select("order_id", "order_ts",

@@ -12,9 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.parquet``.
+
+    ``spread=True`` is for CPU-heavy row work (document parsing): when the files
+    offer fewer splits than the cluster has cores (a small file with one row group),
+    rows are dealt round-robin over all cores first. Large inputs already have more
+    splits than cores and are left as they are."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
