@@ -17,9 +17,13 @@ DEFAULT_SYSTEM_TEXT = ('Analyze this review and determine the overall sentiment.
 
 def chat_messages(conversations: DataFrame, system_text: str = DEFAULT_SYSTEM_TEXT) -> DataFrame:
     """Per conversation: a system message followed by its turns in order (ties by role,
-    then text), as ``array<struct<role, content>>``, and the message count."""
+    then text; NULLs sort last), as ``array<struct<role, content>>``, and the message
+    count."""
+    key = []
+    for c in ("turn", "role", "text"):
+        key += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c)]
     turns = (conversations.groupBy("conv_id")
-             .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("_t")))
+             .agg(F.sort_array(F.collect_list(F.struct(*key))).alias("_t")))
     system = F.array(F.struct(F.lit("system").alias("role"), F.lit(system_text).alias("content")))
     msgs = F.concat(system, F.transform("_t", lambda x: F.struct(x["role"].alias("role"), x["text"].alias("content"))))
     return turns.select("conv_id", F.size(msgs).alias("n_messages"), msgs.alias("messages"))
