@@ -10,37 +10,49 @@ hold the minimum, so the final exact segment-to-segment step only sees nearby
 segments. Work per level follows the geometry near the closest approach, not the
 product of the two lines' sizes. Each level's survivors are written to the shared
 folder, which keeps plans short and lets a lost executor resume from stored data.
+The final segment-to-segment distances run as a vectorized pandas UDF: the same
+geometry as one Column expression grows large enough to slow query planning.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cairn.tables import write_and_reload
 
 
-def _cross(ax, ay, bx, by, cx, cy) -> Column:
-    return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
-
-
-def point_segment_distance(px: Column, py: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """Planar distance from a point to a segment (a zero-length segment is a point)."""
-    dx, dy = x2 - x1, y2 - y1
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, ((px - x1) * dx + (py - y1) * dy) / len2).otherwise(F.lit(0.0))
-    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
-    return F.sqrt(F.pow(px - (x1 + t * dx), 2) + F.pow(py - (y1 + t * dy), 2))
-
-
-def segments_cross(ax1, ay1, ax2, ay2, bx1, by1, bx2, by2) -> Column:
-    """True when two segments cross at a single interior point (touching is caught by
-    the zero point-to-segment distance instead)."""
-    o1 = _cross(ax1, ay1, ax2, ay2, bx1, by1)
-    o2 = _cross(ax1, ay1, ax2, ay2, bx2, by2)
-    o3 = _cross(bx1, by1, bx2, by2, ax1, ay1)
-    o4 = _cross(bx1, by1, bx2, by2, ax2, ay2)
-    return (o1 * o2 < 0) & (o3 * o4 < 0)
+@F.pandas_udf(DoubleType())
+def segment_distance(ax1: pd.Series, ay1: pd.Series, ax2: pd.Series, ay2: pd.Series,
+                     bx1: pd.Series, by1: pd.Series, bx2: pd.Series, by2: pd.Series) -> pd.Series:
+    """Least planar distance between segments A and B (0 when they cross), computed
+    over Arrow batches with numpy: the minimum of the four endpoint-to-segment
+    distances, or 0 for a proper crossing (touching gives 0 through the endpoint
+    terms). A zero-length segment is a point."""
+    a1 = np.stack([ax1.to_numpy(float), ay1.to_numpy(float)], axis=1)
+    a2 = np.stack([ax2.to_numpy(float), ay2.to_numpy(float)], axis=1)
+    b1 = np.stack([bx1.to_numpy(float), by1.to_numpy(float)], axis=1)
+    b2 = np.stack([bx2.to_numpy(float), by2.to_numpy(float)], axis=1)
+
+    def point_seg(p, s1, s2):
+        d = s2 - s1
+        len2 = np.einsum("ij,ij->i", d, d)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            t = np.where(len2 > 0, np.einsum("ij,ij->i", p - s1, d) / len2, 0.0)
+        t = np.clip(t, 0.0, 1.0)
+        q = s1 + t[:, None] * d
+        return np.hypot(p[:, 0] - q[:, 0], p[:, 1] - q[:, 1])
+
+    def orient(p, q, r):
+        return (q[:, 0] - p[:, 0]) * (r[:, 1] - p[:, 1]) - (q[:, 1] - p[:, 1]) * (r[:, 0] - p[:, 0])
+
+    crossing = (orient(a1, a2, b1) * orient(a1, a2, b2) < 0) & (orient(b1, b2, a1) * orient(b1, b2, a2) < 0)
+    near = np.minimum.reduce([point_seg(a1, b1, b2), point_seg(a2, b1, b2), point_seg(b1, a1, a2),
+                              point_seg(b2, a1, a2)])
+    return pd.Series(np.where(crossing, 0.0, near))
 
 
 def _box_gap(a: str, b: str) -> Column:
@@ -68,12 +80,14 @@ def _side(cells: DataFrame, side: str, p: str) -> DataFrame:
         F.col("rep").alias(f"{p}_rep"))
 
 
-def pair_distances(segments: DataFrame, levels: int, scratch: str) -> DataFrame:
+def pair_distances(segments: DataFrame, levels: int, scratch: str, start_level: int = 3,
+                   step: int = 2) -> DataFrame:
     """``(pair_id, distance)`` for segment rows ``(pair_id, side, x1, y1, x2, y2)`` with
-    ``side`` in ('a', 'b'); coordinates are planar metres."""
+    ``side`` in ('a', 'b'); coordinates are planar metres. The quadtree is refined
+    from ``start_level`` to ``levels``, ``step`` levels at a time."""
     ext = segments.groupBy("pair_id").agg(
         F.least(F.min("x1"), F.min("x2")).alias("ox"), F.least(F.min("y1"), F.min("y2")).alias("oy"),
-        F.greatest(F.max("x1"), F.max("x2"), F.lit(0.0)).alias("mxx"),
+        F.greatest(F.max("x1"), F.max("x2")).alias("mxx"),
         F.greatest(F.max("y1"), F.max("y2")).alias("mxy"))
     ext = ext.select("pair_id", "ox", "oy", (F.greatest(F.col("mxx") - F.col("ox"), F.col("mxy") - F.col("oy"))
                                              * F.lit(1.000001) + F.lit(1e-6)).alias("ext"))
@@ -81,32 +95,41 @@ def pair_distances(segments: DataFrame, levels: int, scratch: str) -> DataFrame:
         segments.join(ext, "pair_id").withColumn("mx", (F.col("x1") + F.col("x2")) / 2)
         .withColumn("my", (F.col("y1") + F.col("y2")) / 2), f"{scratch}/segments")
 
-    bound = None
     survivors = None
-    for level in range(levels + 1):
+    first_level = min(start_level, levels)
+    steps = list(range(first_level, levels + 1, step))
+    if steps[-1] != levels:
+        steps.append(levels)
+    prev = None
+    for level in steps:
         cells = _cells(segs, level)
         a, b = _side(cells, "a", "a"), _side(cells, "b", "b")
         if survivors is None:
-            cand = a.join(b, a["a_pair"] == b["b_pair"])
+            # Every cell pair of the first level: at most 4^level x 4^level per pair.
+            cand = a.join(b, a["a_pair"] == b["b_pair"]).withColumn("bound", F.lit(None).cast("double"))
         else:
+            k = 2 ** (level - prev)
             cand = survivors.join(a, (survivors["pair_id"] == a["a_pair"])
-                                  & (F.floor(a["a_cx"] / 2) == survivors["pa_cx"])
-                                  & (F.floor(a["a_cy"] / 2) == survivors["pa_cy"]))
+                                  & (F.floor(a["a_cx"] / k) == survivors["pa_cx"])
+                                  & (F.floor(a["a_cy"] / k) == survivors["pa_cy"]))
             cand = cand.join(b, (cand["pair_id"] == b["b_pair"])
-                             & (F.floor(b["b_cx"] / 2) == cand["pb_cx"])
-                             & (F.floor(b["b_cy"] / 2) == cand["pb_cy"]))
+                             & (F.floor(b["b_cx"] / k) == cand["pb_cx"])
+                             & (F.floor(b["b_cy"] / k) == cand["pb_cy"]))
             cand = cand.drop("pair_id", "pa_cx", "pa_cy", "pb_cx", "pb_cy")
-        cand = cand.withColumnRenamed("a_pair", "pair_id").drop("b_pair")
-        cand = cand.withColumn("lb", _box_gap("a", "b")).withColumn(
-            "ub", F.sqrt(F.pow(F.col("a_rep.x1") - F.col("b_rep.x1"), 2) + F.pow(F.col("a_rep.y1") - F.col("b_rep.y1"), 2)))
-        best = cand.groupBy("pair_id").agg(F.min("ub").alias("u"))
-        if bound is not None:
-            best = best.join(bound, "pair_id").select("pair_id", F.least("u", "bound").alias("u"))
-        bound = write_and_reload(best.withColumnRenamed("u", "bound"), f"{scratch}/bound_{level}")
-        kept = cand.join(bound, "pair_id").where(F.col("lb") <= F.col("bound"))
+        cand = (cand.withColumnRenamed("a_pair", "pair_id").drop("b_pair")
+                .withColumn("lb", _box_gap("a", "b"))
+                .withColumn("ub", F.sqrt(F.pow(F.col("a_rep.x1") - F.col("b_rep.x1"), 2)
+                                         + F.pow(F.col("a_rep.y1") - F.col("b_rep.y1"), 2))))
+        # The best upper bound per pair is a map-side combined minimum, then joined back.
+        best = cand.groupBy("pair_id").agg(F.least(F.min("ub"), F.min("bound")).alias("_best"))
+        cand = cand.join(best, "pair_id").withColumn("bound", F.col("_best")).drop("_best")
         survivors = write_and_reload(
-            kept.select("pair_id", F.col("a_cx").alias("pa_cx"), F.col("a_cy").alias("pa_cy"),
-                        F.col("b_cx").alias("pb_cx"), F.col("b_cy").alias("pb_cy")), f"{scratch}/survivors_{level}")
+            cand.where(F.col("lb") <= F.col("bound")).select(
+                "pair_id", F.col("a_cx").alias("pa_cx"), F.col("a_cy").alias("pa_cy"),
+                F.col("b_cx").alias("pb_cx"), F.col("b_cy").alias("pb_cy"), "bound"),
+            f"{scratch}/survivors_{level}")
+        prev = level
+    survivors = survivors.drop("bound")
 
     final_scale = F.pow(F.lit(2.0), F.lit(levels)) / F.col("ext")
     top = F.pow(F.lit(2), F.lit(levels)) - 1
@@ -117,9 +140,5 @@ def pair_distances(segments: DataFrame, levels: int, scratch: str) -> DataFrame:
     sb = placed.where(F.col("side") == "b").select("pair_id", F.col("cx").alias("pb_cx"), F.col("cy").alias("pb_cy"),
                                                    *[F.col(c).alias(f"b{c}") for c in ("x1", "y1", "x2", "y2")])
     pairs = survivors.join(sa, ["pair_id", "pa_cx", "pa_cy"]).join(sb, ["pair_id", "pb_cx", "pb_cy"])
-    A = [F.col(f"a{c}") for c in ("x1", "y1", "x2", "y2")]
-    B = [F.col(f"b{c}") for c in ("x1", "y1", "x2", "y2")]
-    d = F.least(point_segment_distance(A[0], A[1], *B), point_segment_distance(A[2], A[3], *B),
-                point_segment_distance(B[0], B[1], *A), point_segment_distance(B[2], B[3], *A))
-    d = F.when(segments_cross(*A, *B), F.lit(0.0)).otherwise(d)
+    d = segment_distance(*[F.col(f"{side}{c}") for side in ("a", "b") for c in ("x1", "y1", "x2", "y2")])
     return pairs.groupBy("pair_id").agg(F.min(d).alias("distance"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.clock import hour_chunk_of
@@ -196,15 +196,16 @@ def fulfilment_rows(spark: SparkSession, root: str, max_picks: int = 5) -> DataF
 
     Picks are the names of an order's first ``max_picks`` lines (by line number, then
     line id) whose item is on the menu, exact repeats once, sorted and space-joined.
-    Lines are reduced per order with one aggregation; no window is needed."""
+    The row-number filter becomes a per-partition top-k before the shuffle
+    (``WindowGroupLimit``), so an order with very many lines sends only its first
+    lines across the network."""
     od = read_table(spark, root, "order_detail").dropDuplicates(["order_detail_id"])
     m = read_table(spark, root, "menu").select("menu_item_id", "menu_item_name")
     lines = od.join(m, "menu_item_id").select("order_id", "line_number", "order_detail_id", "menu_item_name")
-    picks = (lines.groupBy("order_id")
-             .agg(F.slice(F.sort_array(F.collect_list(F.struct("line_number", "order_detail_id", "menu_item_name"))),
-                          1, max_picks).alias("_p"))
-             .select("order_id", F.array_join(F.sort_array(F.transform("_p", lambda x: x["menu_item_name"])), " ")
-                     .alias("ingredients")))
+    first = lines.withColumn("_rn", F.row_number().over(
+        Window.partitionBy("order_id").orderBy("line_number", "order_detail_id"))).where(F.col("_rn") <= max_picks)
+    picks = (first.groupBy("order_id")
+             .agg(F.array_join(F.sort_array(F.collect_list("menu_item_name")), " ").alias("ingredients")))
     oh = read_table(spark, root, "order_header").select("order_id", "order_ts", "customer_id")
     keys = order_keys(read_table(spark, root, "order_header")).select("order_id", "order_uid")
     cl = read_table(spark, root, "customer_loyalty").select("customer_id", F.trim("first_name").alias("name_on_order"))

@@ -87,7 +87,7 @@ def lengths(points: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: ``n_points`` and ``length_m``, the haversine length along ``point_seq``
     (0 for one point). Consecutive points are paired with ``with_next`` over blocks."""
     nxt = with_next(points.select(*keys, "point_seq", "lng", "lat"), keys, ["point_seq"], ["lng", "lat"],
-                    chunk=_block(F.col("point_seq")))
+                    chunk=_block(F.col("point_seq")), materialize=False)
     seg = F.when(F.col("has_next"), haversine_m(F.col("lng"), F.col("lat"), F.col("next_lng"), F.col("next_lat")))
     return nxt.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_points"),
                                   F.coalesce(F.sum(seg), F.lit(0.0)).alias("length_m"))
@@ -186,7 +186,7 @@ def adjacent_pair_segments(points: DataFrame) -> DataFrame:
     pairs = pairs.select("sequence_1_a", "sequence_1_b", F.cos(F.radians(
         (F.col("_slat") + F.col("_slat_b")) / (F.col("_n") + F.col("_n_b")))).alias("_cos"))
     nxt = with_next(points.select("sequence_1", "point_seq", "lng", "lat"), ["sequence_1"], ["point_seq"],
-                    ["lng", "lat"], chunk=_block(F.col("point_seq")))
+                    ["lng", "lat"], chunk=_block(F.col("point_seq")), materialize=False)
     seg = nxt.select("sequence_1", "lng", "lat", F.coalesce("next_lng", "lng").alias("lng2"),
                      F.coalesce("next_lat", "lat").alias("lat2"))
     k = F.lit(METRES_PER_DEGREE)
