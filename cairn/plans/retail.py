@@ -29,10 +29,10 @@ WIDE_COLUMNS = [
     "order_discount_amount", "order_total"]
 
 
-def _star_core(spark: SparkSession, root: str, header: DataFrame | None = None) -> DataFrame:
+def _star_core(spark: SparkSession, root: str) -> DataFrame:
     """Order lines inner-joined to header, truck, menu, franchise and location."""
     od = read_table(spark, root, "order_detail").alias("od")
-    oh = (header if header is not None else read_table(spark, root, "order_header")).alias("oh")
+    oh = read_table(spark, root, "order_header").alias("oh")
     t = read_table(spark, root, "truck").alias("t")
     m = read_table(spark, root, "menu").alias("m")
     f = read_table(spark, root, "franchise").alias("f")
@@ -65,19 +65,33 @@ def orders_wide(spark: SparkSession, root: str) -> DataFrame:
 def city_daily_sales(spark: SparkSession, root: str, exclude_cities: list[str] | None = None,
                      start_year: int = 2020, end_year: int = 2023) -> DataFrame:
     """Daily sales per truck city, as the sales dashboard reports them: the order total
-    is counted once per order line. The year range is applied to ``order_ts`` as a
-    timestamp range so it reaches the Parquet scan; the member join is skipped because
-    members are unique per id and the report uses none of their columns."""
+    is counted once per order line (of the wide order-line rows).
+
+    The order lines only decide how many times each order counts, so they are reduced
+    to one ``(order_id, lines)`` row per order before any join (map-side partial
+    counts), and the dimension joins become filters on the order headers. The year
+    range is a timestamp range, so it reaches the Parquet scan; the member join is
+    left out because members are unique per id and the report uses none of their
+    columns."""
     lo = dt.datetime(start_year, 1, 1)
     hi = dt.datetime(end_year + 1, 1, 1)
+    menu_ids = read_table(spark, root, "menu").select("menu_item_id")
+    lines = (read_table(spark, root, "order_detail").select("order_id", "menu_item_id")
+             .join(menu_ids, "menu_item_id", "left_semi")
+             .groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines")))
     header = (read_table(spark, root, "order_header")
               .where((F.col("order_ts") >= F.lit(lo).cast("timestamp_ntz"))
-                     & (F.col("order_ts") < F.lit(hi).cast("timestamp_ntz"))))
-    core = _star_core(spark, root, header)
+                     & (F.col("order_ts") < F.lit(hi).cast("timestamp_ntz")))
+              .select("order_id", "truck_id", "location_id", "order_ts", "order_total"))
+    trucks = read_table(spark, root, "truck").select("truck_id", "primary_city", "franchise_id")
     if exclude_cities:
-        core = core.where(~F.col("t.primary_city").isin(list(exclude_cities)))
-    return (core.groupBy(F.to_date("oh.order_ts").alias("date"), F.col("t.primary_city").alias("primary_city"))
-            .agg(F.sum("oh.order_total").cast("decimal(38,4)").alias("sum_orders")))
+        trucks = trucks.where(~F.col("primary_city").isin(list(exclude_cities)))
+    trucks = trucks.join(read_table(spark, root, "franchise").select("franchise_id"), "franchise_id", "left_semi")
+    locs = read_table(spark, root, "locations").select(F.col("location_id").cast("double").alias("location_id"))
+    orders = (header.join(locs, "location_id", "left_semi").join(trucks, "truck_id")
+              .join(lines, "order_id"))
+    return (orders.groupBy(F.to_date("order_ts").alias("date"), "primary_city")
+            .agg(F.sum(F.col("order_total") * F.col("_lines")).cast("decimal(38,4)").alias("sum_orders")))
 
 
 def loyalty_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -81,3 +81,15 @@ def test_geojson_export_parses_back_to_the_points(spark, data_root):
         assert docs[seq]["type"] == "LineString"
         assert [[round(x, 8), round(y, 8)] for x, y in docs[seq]["coordinates"]] == \
                [[round(x, 8), round(y, 8)] for x, y in coords]
+
+
+def test_city_sales_leave_out_cities_and_years(spark, data_root):
+    from cairn.plans import retail
+
+    root = _root(data_root, "sf0.01")
+    city = spark.read.parquet(f"{root}/truck.parquet").select("primary_city").first()[0]
+    got = retail.city_daily_sales(spark, root, exclude_cities=[city], start_year=2022, end_year=2022)
+    sql = f"""SELECT date, primary_city, CAST(sum(order_total) AS DECIMAL(38,4))
+              FROM ({retail.ORDERS_WIDE_SQL}) w
+              WHERE year(date) = 2022 AND primary_city <> '{city.replace("'", "''")}' GROUP BY ALL"""
+    assert diff(got, duck(root), sql) is None
