@@ -14,6 +14,7 @@ row per bucket.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,24 +73,14 @@ def global_row_number(df: DataFrame, order: list[Column], bucket: Column, name:
             .drop(bk, "_rn", "_offset"))
 
 
-def quantile_bucket(df: DataFrame, value: str, buckets: int = 1024, error: float = 0.001) -> Column:
-    """A bucket number for ``value`` (numeric, non-decreasing along the wanted order)
-    from approximate quantiles, so buckets hold about equal row counts however the
-    values cluster. Only the ``buckets`` boundaries travel to the driver; rows are
-    placed by a binary search over them."""
+def with_quantile_bucket(df: DataFrame, value: str, name: str, buckets: int = 256,
+                         error: float = 0.001) -> DataFrame:
+    """Add ``name``: a bucket number for ``value`` (numeric, non-decreasing along the
+    wanted order) from approximate quantiles, so buckets hold about equal row counts
+    however the values cluster. Only the bucket boundaries travel to the driver;
+    rows are placed by binary search (``Bucketizer``)."""
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in df.approxQuantile(value, probs, error) if b is not None))
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    # Number of boundaries <= value, found by binary search over the sorted array.
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(max(1, len(bounds)).bit_length())),
-        F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi")),
-        lambda acc, _: F.when(
-            acc["lo"] < acc["hi"],
-            F.when(F.element_at(arr, ((acc["lo"] + acc["hi"]) / 2).cast("int") + 1) <= F.col(value),
-                   F.struct((((acc["lo"] + acc["hi"]) / 2).cast("int") + 1).alias("lo"), acc["hi"].alias("hi")))
-            .otherwise(F.struct(acc["lo"].alias("lo"), ((acc["lo"] + acc["hi"]) / 2).cast("int").alias("hi"))))
-        .otherwise(acc),
-        lambda acc: acc["lo"])
+    bounds = sorted(set(float(b) for b in df.approxQuantile(value, probs, error) if b is not None))
+    splits = [float("-inf"), *bounds, float("inf")]
+    b = Bucketizer(splits=splits, inputCol=value, outputCol=name, handleInvalid="keep")
+    return b.transform(df).withColumn(name, F.col(name).cast("bigint"))

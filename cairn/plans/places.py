@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.geo import bbox_around, haversine_m, parse_wkt_point, wkt_point
-from cairn.operators.sequence import global_row_number, quantile_bucket
+from cairn.operators.sequence import global_row_number, with_quantile_bucket
 from cairn.tables import new_location, read_table, write_and_reload
 
 ANCHOR = (-105.0, 39.75)
@@ -34,14 +34,14 @@ def with_distance(places: DataFrame, lng: float, lat: float) -> DataFrame:
 
 
 def places_distance_rank(spark: SparkSession, root: str, anchor_lng: float = ANCHOR[0],
-                         anchor_lat: float = ANCHOR[1], bands: int = 1024) -> DataFrame:
+                         anchor_lat: float = ANCHOR[1], bands: int = 256) -> DataFrame:
     """Places ordered by distance from a point, with rank 1.. (ties by id). Ranks come
     from per-band row numbers plus band offsets, with distance bands cut at
     approximate quantiles so each holds about the same number of places; no window
     holds the whole table."""
     d = with_distance(read_table(spark, root, "places"), anchor_lng, anchor_lat).select("id", "name", "distance_m")
-    band = quantile_bucket(d, "distance_m", bands)
-    return global_row_number(d, [F.col("distance_m"), F.col("id")], band, "rank").select(
+    d = with_quantile_bucket(d, "distance_m", "_band", bands)
+    return global_row_number(d, [F.col("distance_m"), F.col("id")], F.col("_band"), "rank").select(
         "id", "name", "distance_m", "rank")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.clock import epoch_minute_of
-from cairn.operators.sequence import global_row_number, quantile_bucket
+from cairn.operators.sequence import global_row_number, with_quantile_bucket
 from cairn.tables import new_location, read_table, write_and_reload
 
 WIDE_COLUMNS = [
@@ -166,14 +166,14 @@ def contact_directory(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(read_table(spark, root, "franchise").select(*cols)).distinct())
 
 
-def order_keys(order_header: DataFrame, start: int = 1, step: int = 2, buckets: int = 1024) -> DataFrame:
+def order_keys(order_header: DataFrame, start: int = 1, step: int = 2, buckets: int = 256) -> DataFrame:
     """``order_uid = start + step * (rank - 1)`` with rank over all orders by
     ``order_ts`` then ``order_id``. Ranks come from per-bucket row numbers plus bucket
     offsets; buckets are minute ranges cut at approximate quantiles, so they hold
     about equal numbers of orders and no window holds the whole table."""
-    orders = order_header.select("order_id", "order_ts").withColumn("_minute", epoch_minute_of("order_ts"))
-    bucket = quantile_bucket(orders, "_minute", buckets)
-    ranked = global_row_number(orders, [F.col("order_ts"), F.col("order_id")], bucket, "_rank")
+    orders = order_header.select("order_id", "order_ts").withColumn("_minute", epoch_minute_of("order_ts").cast("double"))
+    orders = with_quantile_bucket(orders, "_minute", "_bucket", buckets)
+    ranked = global_row_number(orders, [F.col("order_ts"), F.col("order_id")], F.col("_bucket"), "_rank")
     return ranked.select("order_id", "order_ts",
                          (F.lit(start) + F.lit(step) * (F.col("_rank") - 1)).cast("bigint").alias("order_uid"))
 

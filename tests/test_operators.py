@@ -235,13 +235,13 @@ def test_text_model_never_sees_null_prompts(spark):
 
 
 def test_quantile_buckets_are_monotone_and_balanced(spark):
-    from cairn.operators.sequence import quantile_bucket
+    from cairn.operators.sequence import with_quantile_bucket
 
     rnd = random.Random(5)
     # Made-up values: a cluster of identical values plus a spread.
     vals = [5.0 if rnd.random() < 0.3 else rnd.random() * 100 for _ in range(4000)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, d double")
-    rows = df.withColumn("b", quantile_bucket(df, "d", 32)).collect()
+    rows = with_quantile_bucket(df, "d", "b", 32).collect()
     pairs = sorted((r["d"], r["b"]) for r in rows)
     assert all(a[1] <= b[1] for a, b in zip(pairs, pairs[1:]))
     sizes = {}
