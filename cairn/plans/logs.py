@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cairn.functions.clock import hour_chunk_of, minutes_crossed, time_of_day_name, utc_to_local
 from cairn.functions.documents import has_key, is_json_object, typed_log_values, with_log_fields
 from cairn.functions.network import ip_block, ipv4_to_int
+from cairn.operators.dml import delete_rows
 from cairn.operators.merge import insert_new
 from cairn.operators.range_join import interval_join
 from cairn.operators.sequence import with_next
@@ -240,7 +241,7 @@ def purge_gamer_logs(spark: SparkSession, root: str, gamer: str = "pixelmoth",
     whose gamer is unknown (unparsable document, NULL or absent login) stay."""
     cols = ["log_file_name", "log_file_row_id", "load_ts", "raw_log"]
     fields = with_log_fields(read_table(spark, root, "game_logs", spread=True), "raw_log", cols)
-    kept = fields.where(~F.coalesce(F.col("_user_login") == F.lit(gamer), F.lit(False)))
+    kept = delete_rows(fields, F.col("_user_login") == F.lit(gamer))
     return write_and_reload(kept.select(*cols),
                             out or new_location(spark, "game_logs_purged"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.clock import epoch_minute_of
+from cairn.operators.dml import delete_rows
 from cairn.operators.sequence import global_row_number, with_quantile_bucket
 from cairn.tables import new_location, read_table, write_and_reload
 
@@ -115,7 +116,7 @@ def order_retention_delete(spark: SparkSession, root: str, days: int = 180) -> D
     if newest is None:
         return oh.limit(0)
     cutoff = newest - dt.timedelta(days=days)
-    return oh.where(F.col("order_ts") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return delete_rows(oh, F.col("order_ts") < F.lit(cutoff).cast("timestamp_ntz"))
 
 
 def describe_order_lines(spark: SparkSession, root: str,

@@ -249,3 +249,18 @@ def test_quantile_buckets_are_monotone_and_balanced(spark):
         if r["d"] != 5.0:
             sizes[r["b"]] = sizes.get(r["b"], 0) + 1
     assert max(sizes.values()) <= 4 * 4000 / 32
+
+
+def test_row_changes_follow_sql_semantics(spark):
+    from cairn.operators.dml import add_column, delete_rows, insert_rows, update_rows
+
+    df = spark.createDataFrame([(1, 10, "a"), (2, None, "b"), (3, 30, None)], "id long, qty int, tag string")
+    kept = sorted(r["id"] for r in delete_rows(df, F.col("qty") > 15).collect())
+    assert kept == [1, 2]
+    up = update_rows(df, {"qty": F.col("qty") / 4}, F.col("tag").isNotNull()).orderBy("id").collect()
+    assert [r["qty"] for r in up] == [3, None, 30]
+    assert dict(update_rows(df, {"qty": F.lit(1.5)}).dtypes)["qty"] == "int"
+    wide = add_column(df, "filled", "boolean", False)
+    assert {r["filled"] for r in wide.collect()} == {False}
+    more = insert_rows(df, spark.createDataFrame([(4, "d")], "id long, tag string"))
+    assert more.count() == 4 and more.where("id = 4").first()["qty"] is None
