@@ -7,7 +7,9 @@ removes the member. Because an insert or update overwrites every tracked column,
 the state of a member after any prefix of the feed is decided by the last applied
 change alone, so the state is one aggregation (the max of a struct ordered by
 ``(changed_at, change_id)``, which Spark combines map-side) and one outer join with
-the base table. There is no per-member replay and no unbounded group.
+the base table. There is no per-member replay and no unbounded group. The "latest change wins"
+rule is a maximum, so it can be taken per batch and again over the batches: late
+or repeated changes never override newer ones, whatever order batches arrive in.
 """
 
 from __future__ import annotations
@@ -30,11 +32,13 @@ def last_changes(changes: DataFrame, applies: Column | None = None) -> DataFrame
     return c.groupBy("customer_id").agg(last.alias("_c")).select("customer_id", "_c.*")
 
 
-def apply_changes(base: DataFrame, changes: DataFrame, applies: Column | None = None) -> DataFrame:
-    """Members present after the applied changes, with ``last_change_id`` (NULL when no
-    change touched the member)."""
+def apply_last(base: DataFrame, last: DataFrame) -> DataFrame:
+    """Members after applying per-member last changes (as from :func:`last_changes`,
+    possibly several rows per member from separate batches: the latest by
+    ``(changed_at, change_id)`` wins) to the base table."""
+    top = F.max(F.struct("_at", "_id", "_op", *TRACKED))
+    last = last.groupBy("customer_id").agg(top.alias("_c")).select("customer_id", "_c.*")
     b = base.select("customer_id", *[F.col(t).alias(f"_b_{t}") for t in TRACKED])
-    last = last_changes(changes, applies)
     j = b.join(last, "customer_id", "full")
     changed = F.col("_id").isNotNull()
     kept = j.where(~changed | (F.col("_op") != "D"))
@@ -43,34 +47,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, applies: Column | None =
                        F.col("_id").alias("last_change_id"))
 
 
-def state_with_versions(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge state for incremental application: every member ever seen, deleted ones
-    kept as tombstones, with the ordering key of the change that last touched it."""
-    b = base.select("customer_id", *TRACKED, F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
-                    F.lit(None).cast("bigint").alias("last_change_id"), F.lit(False).alias("deleted"))
-    return merge_state(b, changes)
-
-
-def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of changes to a state table with tombstones. A change wins over
-    the stored state only when its ``(changed_at, change_id)`` is later, so late or
-    replayed changes never override newer state and deletes stay in force."""
-    last = last_changes(changes)
-    s = state.alias("s")
-    j = s.join(last.alias("c"), "customer_id", "full")
-    stored_key = F.struct(F.col("s.last_changed_at"), F.col("s.last_change_id"))
-    new_key = F.struct(F.col("c._at"), F.col("c._id"))
-    no_state = F.col("s.deleted").isNull()
-    take_change = F.col("c._id").isNotNull() & (
-        no_state | F.col("s.last_change_id").isNull() | (new_key > stored_key))
-    return j.select(
-        "customer_id",
-        *[F.when(take_change, F.col(f"c.{t}")).otherwise(F.col(f"s.{t}")).alias(t) for t in TRACKED],
-        F.when(take_change, F.col("c._at")).otherwise(F.col("s.last_changed_at")).alias("last_changed_at"),
-        F.when(take_change, F.col("c._id")).otherwise(F.col("s.last_change_id")).alias("last_change_id"),
-        F.when(take_change, F.col("c._op") == "D").otherwise(F.col("s.deleted")).alias("deleted"))
-
-
-def current_members(state: DataFrame) -> DataFrame:
-    """Live members of a state table with tombstones."""
-    return state.where(~F.col("deleted")).select(*STATE_COLUMNS)
+def apply_changes(base: DataFrame, changes: DataFrame, applies: Column | None = None) -> DataFrame:
+    """Members present after the applied changes, with ``last_change_id`` (NULL when no
+    change touched the member)."""
+    return apply_last(base, last_changes(changes, applies))

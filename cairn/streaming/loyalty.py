@@ -1,44 +1,46 @@
-"""Continuous loyalty upserts: change files arriving in a folder are merged into the
-member state in micro-batches. The state keeps tombstones and the ordering key of
-the change that last touched each member, so late or repeated changes never
-override newer state. State version ``v`` is written by batch ``v - 1`` from the
-newest committed version below it; a replayed batch rewrites its own version."""
+"""Continuous loyalty upserts: change files arriving in a folder are reduced, per
+micro-batch, to each member's latest change, written to a folder named after the
+batch id (a replayed batch overwrites its own output). The member table is the base
+table with the latest change of every member over all batches applied; because the
+latest change is a maximum by ``(changed_at, change_id)``, late and repeated changes
+never override newer state and deletes stay in force. A batch costs work in
+proportion to its own changes, not to the size of the member table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cairn.operators.changes import current_members, merge_state, state_with_versions
+from cairn.operators.changes import STATE_COLUMNS, apply_last, last_changes
 from cairn.streaming.common import batch_versions, run_available
+from cairn.tables import write_and_reload
 
 
-def init_state(spark: SparkSession, members: DataFrame, state: str) -> None:
-    """Write version 0 of the state from the member table (before any change)."""
-    empty = spark.createDataFrame([], "change_id bigint, customer_id bigint, op string, changed_at timestamp_ntz, "
-                                      "first_name string, last_name string, city string, country string, "
-                                      "e_mail string, phone_number string, favourite_brand string")
-    state_with_versions(members, empty).write.mode("overwrite").parquet(f"{state}/v=0")
-
-
-def upsert_changes(spark: SparkSession, changes_folder: str, schema: StructType, state: str,
-                   checkpoint: str):
-    """Merge every change file arriving in ``changes_folder`` into the state."""
+def upsert_changes(spark: SparkSession, changes_folder: str, schema: StructType, latest: str, checkpoint: str):
+    """Record the latest change per member of every change file arriving in
+    ``changes_folder`` under ``latest`` (restartable from ``checkpoint``)."""
     stream = spark.readStream.schema(schema).parquet(changes_folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        older = [v for v in batch_versions(spark, state, "v") if v < version]
-        prev = spark.read.parquet(f"{state}/v={older[-1]}")
         if batch.isEmpty():
-            prev.write.mode("overwrite").parquet(f"{state}/v={version}")
             return
-        merge_state(prev, batch).write.mode("overwrite").parquet(f"{state}/v={version}")
+        last_changes(batch).write.mode("overwrite").parquet(f"{latest}/batch={batch_id}")
 
     return run_available(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
-def members(spark: SparkSession, state: str) -> DataFrame:
-    """Live members of the newest committed state version."""
-    latest = batch_versions(spark, state, "v")[-1]
-    return current_members(spark.read.parquet(f"{state}/v={latest}"))
+def members(spark: SparkSession, base: DataFrame, latest: str) -> DataFrame:
+    """Current members: ``base`` with every recorded latest change applied."""
+    if not batch_versions(spark, latest, "batch"):
+        return apply_last(base, spark.createDataFrame([], _LAST_SCHEMA))
+    return apply_last(base, spark.read.parquet(latest).drop("batch"))
+
+
+def write_members(spark: SparkSession, base: DataFrame, latest: str, out: str) -> DataFrame:
+    """Write the current member table to ``out`` and return it as stored."""
+    return write_and_reload(members(spark, base, latest).select(*STATE_COLUMNS), out)
+
+
+_LAST_SCHEMA = ("customer_id bigint, _at timestamp_ntz, _id bigint, _op string, first_name string, "
+                "last_name string, city string, country string, e_mail string, phone_number string, "
+                "favourite_brand string")

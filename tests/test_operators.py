@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cairn.functions.clock import minutes_crossed
 from cairn.functions.geo import haversine_m, parse_wkt_point
 from cairn.functions.network import ipv4_to_int
-from cairn.operators.changes import TRACKED, apply_changes, current_members, merge_state, state_with_versions
+from cairn.operators.changes import TRACKED, apply_changes, apply_last, last_changes
 from cairn.operators.merge import insert_new, merge_insert
 from cairn.operators.polyline_distance import pair_distances
 from cairn.operators.range_join import interval_join
@@ -154,10 +154,11 @@ def test_apply_changes_equals_replay(spark):
 def test_change_waves_with_repeats_equal_one_pass(spark):
     base, changes = _changes_fixture()
     b = spark.createDataFrame(base, BASE_SCHEMA)
-    state = state_with_versions(b, spark.createDataFrame([], CHANGE_SCHEMA))
+    deltas = None
     for wave in (changes[5:], changes[:6], changes[3:]):
-        state = merge_state(state, spark.createDataFrame(wave, CHANGE_SCHEMA))
-    got = sorted(tuple(r) for r in current_members(state).collect())
+        d = last_changes(spark.createDataFrame(wave, CHANGE_SCHEMA))
+        deltas = d if deltas is None else deltas.unionByName(d)
+    got = sorted(tuple(r) for r in apply_last(b, deltas).collect())
     assert got == _replay(base, changes)
 
 
