@@ -261,14 +261,22 @@ def merge_enhanced(target: str, source: DataFrame) -> DataFrame:
     """Insert-only merge of ``source`` into the curated table at ``target`` on gamer,
     event name and UTC time: only rows without an equal key in the target are
     appended (a NULL key part never matches, so such rows are always inserted; source
-    copies are not deduplicated). Existing rows are never updated or deleted."""
+    copies are not deduplicated). Existing rows are never updated or deleted.
+
+    The target is partitioned by event date; equal keys share a date, so the merge
+    reads only the date partitions the source touches."""
     spark = source.sparkSession
-    try:
-        current = spark.read.parquet(target).select(*ENHANCED_COLUMNS)
-    except Exception:
-        current = spark.createDataFrame([], source.select(*ENHANCED_COLUMNS).schema)
-    insert_new(current, source.select(*ENHANCED_COLUMNS), MERGE_KEYS).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    src = source.select(*ENHANCED_COLUMNS).withColumn("event_date", F.to_date("game_event_utc"))
+    rows = src
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        # Distinct event dates of the source: one value per day, a short list.
+        dates = [r[0] for r in src.select("event_date").where(F.col("event_date").isNotNull()).distinct().collect()]
+        current = spark.read.parquet(target).where(F.col("event_date").isin(dates)).select(*ENHANCED_COLUMNS)
+        rows = insert_new(current, src, MERGE_KEYS)
+    rows.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(target)
+    return spark.read.parquet(target).select(*ENHANCED_COLUMNS)
 
 
 def merge_logs_enhanced(spark: SparkSession, root: str, out: str | None = None, runs: int = 2) -> DataFrame:
