@@ -69,8 +69,7 @@ def load_all_or_nothing(spark: SparkSession, path: str, columns: list[tuple[str,
     one bad record cancels the load. Source files are never moved or removed.
     Returns ``status``, ``rows_loaded`` and ``target_rows``."""
     raw = read_csv_strings(spark, path, [n for n, _ in columns])
-    bad = validate(raw, columns).limit(1).count()
-    if bad:
+    if not validate(raw, columns).isEmpty():
         return {"status": "ABORTED", "rows_loaded": 0, "target_rows": spark.read.parquet(target).count()}
     typed = with_record_status(raw, columns).drop("_file", "_bad")
     typed.write.mode("append").parquet(target)

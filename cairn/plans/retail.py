@@ -114,7 +114,7 @@ def order_retention_delete(spark: SparkSession, root: str, days: int = 180) -> D
     oh = read_table(spark, root, "order_header")
     newest = oh.agg(F.max("order_ts")).first()[0]
     if newest is None:
-        return oh.limit(0)
+        return oh.where(F.lit(False))
     cutoff = newest - dt.timedelta(days=days)
     return delete_rows(oh, F.col("order_ts") < F.lit(cutoff).cast("timestamp_ntz"))
 
