@@ -75,7 +75,14 @@ def fit_classifier(train: DataFrame, features: list[str], label: str, max_iter:
     gbt = GBTClassifier(maxIter=max_iter, maxDepth=max_depth, maxBins=64, seed=7)
     ovr = OneVsRest(classifier=gbt, featuresCol="_features", labelCol=label, predictionCol="prediction",
                     parallelism=8)
-    return Pipeline(stages=[asm, ovr]).fit(train.withColumn(label, F.col(label).cast("double")))
+    # Boosting reads the training rows once per tree and class: keep them cached for
+    # the fit (a lost block is recomputed from the stored split table).
+    data = asm.transform(train.withColumn(label, F.col(label).cast("double"))).cache()
+    try:
+        model = ovr.fit(data)
+    finally:
+        data.unpersist()
+    return PipelineModel(stages=[asm, model])
 
 
 def neighborhood_predictions(spark: SparkSession, root: str, model_path: str | None = None,
