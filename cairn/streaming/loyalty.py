@@ -16,7 +16,8 @@ from cairn.streaming.common import batch_versions, run_available
 from cairn.tables import write_and_reload
 
 
-def upsert_changes(spark: SparkSession, changes_folder: str, schema: StructType, latest: str, checkpoint: str):
+def upsert_changes(spark: SparkSession, changes_folder: str, schema: StructType, latest: str, checkpoint: str,
+                   every: str | None = None):
     """Record the latest change per member of every change file arriving in
     ``changes_folder`` under ``latest`` (restartable from ``checkpoint``)."""
     stream = spark.readStream.schema(schema).parquet(changes_folder)
@@ -26,7 +27,7 @@ def upsert_changes(spark: SparkSession, changes_folder: str, schema: StructType,
             return
         last_changes(batch).write.mode("overwrite").parquet(f"{latest}/batch={batch_id}")
 
-    return run_available(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    return run_available(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), every)
 
 
 def members(spark: SparkSession, base: DataFrame, latest: str) -> DataFrame:
