@@ -111,7 +111,8 @@ def loyalty_metrics(spark: SparkSession, root: str) -> DataFrame:
 def order_retention_delete(spark: SparkSession, root: str, days: int = 180) -> DataFrame:
     """Keep orders no more than ``days`` older than the newest order. The newest time
     is one scalar, so the cutoff is a literal filter that reaches the Parquet scan."""
-    oh = read_table(spark, root, "order_header")
+    oh = read_table(spark, root, "order_header").select("order_id", "truck_id", "customer_id", "order_ts",
+                                                         "order_total")
     newest = oh.agg(F.max("order_ts")).first()[0]
     if newest is None:
         return oh.where(F.lit(False))
@@ -290,7 +291,7 @@ GROUP BY ALL
 """
 
 ORDER_RETENTION_DELETE_SQL = """
-SELECT * FROM order_header
+SELECT order_id, truck_id, customer_id, order_ts, order_total FROM order_header
 WHERE order_ts >= (SELECT max(order_ts) FROM order_header) - INTERVAL 180 DAY
 """
 
