@@ -28,18 +28,19 @@ def product_catalog(products: DataFrame, sizes: DataFrame, upsells: DataFrame) -
     """Each product with the size list (sizes ordered by numeric value, ``' | '``),
     image file and upsell text with a fallback.
 
-    Every product offers every size, so the size list is one value: it is aggregated
-    once into a one-row frame and attached to each product with a join on a constant
-    key, instead of materializing product x size pairs and regrouping them."""
+    Every product offers every size, so the size list is one value: it is
+    aggregated once (a set of distinct sizes, combined map-side) and attached to
+    each product as a literal, instead of materializing product x size pairs and
+    regrouping them."""
     size_list = (sizes.select(F.col("sizes_available").alias("_s"))
                  .agg(F.array_join(F.transform(
                      F.sort_array(F.collect_set(F.struct(F.col("_s").try_cast("double").alias("_v"), F.col("_s")))),
                      lambda x: x["_s"]), " | ").alias("size_list"))
-                 .withColumn("_k", F.lit(1)))
+                 .first()[0])
     up = upsells.select("color_or_style", F.concat(F.lit("Consider: "), F.col("headband_description"), F.lit(" & "),
                                                    F.col("wristband_description")).alias("_u"))
-    return (products.withColumn("_k", F.lit(1)).join(size_list, "_k").join(up, "color_or_style", "left")
-            .select("color_or_style", "price", "file_name", "size_list",
+    return (products.join(up, "color_or_style", "left")
+            .select("color_or_style", "price", "file_name", F.lit(size_list).cast("string").alias("size_list"),
                     F.coalesce(F.col("_u"), F.lit(PROMO_FALLBACK)).alias("upsell_product_desc")))
 
 
