@@ -16,6 +16,8 @@ geometry as one Column expression grows large enough to slow query planning.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -80,11 +82,13 @@ def _side(cells: DataFrame, side: str, p: str) -> DataFrame:
         F.col("rep").alias(f"{p}_rep"))
 
 
-def pair_distances(segments: DataFrame, levels: int, scratch: str, start_level: int = 3,
+def pair_distances(segments: DataFrame, levels: int | None, scratch: str, start_level: int = 3,
                    step: int = 2) -> DataFrame:
     """``(pair_id, distance)`` for segment rows ``(pair_id, side, x1, y1, x2, y2)`` with
     ``side`` in ('a', 'b'); coordinates are planar metres. The quadtree is refined
-    from ``start_level`` to ``levels``, ``step`` levels at a time."""
+    from ``start_level`` to ``levels``, ``step`` levels at a time; without
+    ``levels``, the depth follows the largest line (about one segment per finest
+    cell)."""
     ext = segments.groupBy("pair_id").agg(
         F.least(F.min("x1"), F.min("x2")).alias("ox"), F.least(F.min("y1"), F.min("y2")).alias("oy"),
         F.greatest(F.max("x1"), F.max("x2")).alias("mxx"),
@@ -94,6 +98,9 @@ def pair_distances(segments: DataFrame, levels: int, scratch: str, start_level:
     segs = write_and_reload(
         segments.join(ext, "pair_id").withColumn("mx", (F.col("x1") + F.col("x2")) / 2)
         .withColumn("my", (F.col("y1") + F.col("y2")) / 2), f"{scratch}/segments")
+    if levels is None:
+        most = segs.groupBy("pair_id", "side").count().agg(F.max("count")).first()[0] or 1
+        levels = max(1, min(20, math.ceil(math.log2(math.sqrt(most))) + 2))
 
     survivors = None
     first_level = min(start_level, levels)

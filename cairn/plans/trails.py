@@ -13,8 +13,6 @@ blocks concatenated in order.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -203,9 +201,6 @@ def pair_distance(points: DataFrame, scratch: str, levels: int | None = None) ->
     """Least distance in metres between each trail and the next higher trail."""
     segs = adjacent_pair_segments(points).withColumn(
         "pair_id", F.struct("sequence_1_a", "sequence_1_b"))
-    if levels is None:
-        most = segs.groupBy("pair_id", "side").count().agg(F.max("count")).first()[0] or 1
-        levels = max(1, min(20, math.ceil(math.log2(math.sqrt(most))) + 2))
     d = pair_distances(segs.select("pair_id", "side", "x1", "y1", "x2", "y2"), levels, scratch)
     return d.select(F.col("pair_id.sequence_1_a").alias("sequence_1_a"),
                     F.col("pair_id.sequence_1_b").alias("sequence_1_b"), F.col("distance").alias("distance_m"))
