@@ -170,7 +170,9 @@ def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None
     """Number and digest of every document's token ids, and a digest of the bytes they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoded = read_table(spark, root, "documents").select("doc_id", encode_bpe(F.col("text"), path).alias("ids"))
+    # Decoding an expression of the column, not the column itself, reads the ids instead of encoding twice.
+    decoded = decode_bpe(F.slice("ids", F.lit(1), F.size("ids")), path)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_bpe(F.col("ids"), path), 256).alias("decoded_sha256"))
+        F.sha2(decoded, 256).alias("decoded_sha256"))
