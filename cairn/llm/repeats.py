@@ -2,8 +2,7 @@
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts anywhere else.
 Strings are compared by rank, as when a suffix array is built by prefix doubling:
-Spark sorts pairs of ranks, neighbours show which are repeated, unique ones drop out,
-and the rest are ranked again with longer strings until the full length is reached.
+Spark compares pairs of ranks, unique ones drop out, and the rest are ranked again with longer strings until the full length is reached.
 
 Ranking each byte position would take many times the corpus in rows. Positions are
 therefore ranked in stretches. In every string of ``LENGTH`` bytes the run of ``GRAM``
@@ -25,7 +24,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cairn.llm.shingles import mix
 from cairn.tables import new_location, read_table, write_and_reload
@@ -111,14 +109,22 @@ def repeated_stretches(ranked: DataFrame) -> DataFrame:
     """Stretches whose inner string occurs again.
 
     ``whole`` tells whether the outer string does, too. ``open`` marks stretches to rank again:
-    those that are not whole, and of each repeated outer string one or two for the others to match."""
-    order = Window.partitionBy("inner").orderBy("outer")
-    before, after = F.lag(F.struct("outer")).over(order), F.lead(F.struct("outer")).over(order)
-    same = {side: F.coalesce(F.col(f"{side}.outer") == F.col("outer"), F.lit(False)) for side in ("before", "after")}
-    return (ranked.withColumn("before", before).withColumn("after", after)
-            .where("before IS NOT NULL OR after IS NOT NULL")
-            .select("text_id", "text_hash", "anchor", "first", "last", (same["before"] | same["after"]).alias("whole"),
-                    ((F.col("before").isNotNull() & ~same["before"]) | (F.col("after").isNotNull() & ~same["after"])).alias("open")))
+    those that are not whole, and one of each repeated outer string for the others to match.
+    Ranks are counted before they are shuffled, and the joins that follow can be split, so
+    a passage found in a third of all texts does not gather in one task."""
+    spark = ranked.sparkSession
+    ranked = write_and_reload(ranked, new_location(spark, "ranked"))
+    inner = (ranked.groupBy("inner").agg(F.count("*").alias("n"), F.count("outer").alias("n_outer"), F.min("outer").alias("least"), F.max("outer").alias("most"))
+             .where("n > 1").select("inner", (~F.coalesce((F.col("n") == F.col("n_outer")) & (F.col("least") == F.col("most")), F.lit(False))).alias("mixed")))
+    matched = write_and_reload(ranked.join(inner, "inner"), new_location(spark, "matched"))
+    place = ["text_id", "text_hash", "anchor", "first", "last"]
+    at = F.struct("text_id", "text_hash", "anchor")
+    mixed = matched.where("mixed").withColumn("at", at).alias("m")
+    outer = mixed.groupBy("inner", "outer").agg(F.count("*").alias("n"), F.min("at").alias("one")).alias("o")
+    whole = F.col("m.outer").isNotNull() & (F.col("n") > 1)
+    told = (mixed.join(outer, (F.col("m.inner") == F.col("o.inner")) & F.col("m.outer").eqNullSafe(F.col("o.outer")))
+            .select(*place, whole.alias("whole"), (~whole | (F.col("at") == F.col("one"))).alias("open")))
+    return matched.where("NOT mixed").select(*place, F.lit(True).alias("whole"), F.lit(False).alias("open")).unionByName(told)
 
 
 def with_identity(docs: DataFrame, key: str, text: str) -> DataFrame:
