@@ -37,13 +37,21 @@ CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
 
 class SegmentMemo(dict):
-    """Values of text segments, computed once and forgotten all together when full."""
+    """Values of text segments, computed once and forgotten all together when full.
+
+    A Python worker serves one job after another; the memo in use empties the last one's."""
+
+    filled: "SegmentMemo | None" = None
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
 
     def __missing__(self, segment):
+        if SegmentMemo.filled is not self:
+            if SegmentMemo.filled is not None:
+                SegmentMemo.filled.clear()
+            SegmentMemo.filled = self
         if len(self) >= MEMO:
             self.clear()
         value = self.compute(segment)
