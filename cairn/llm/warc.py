@@ -2,9 +2,10 @@
 
 Records are put in order of page key. Each becomes a gzip member of its own with
 regenerated headers and digests; a payload seen before becomes a revisit record
-without its bytes. Files are rolled where the running compressed size of the whole
-order passes a multiple of ``ROLL``, so the same pages give the same files however
-Spark splits the work. Spark writes the files under a temporary name; they are then
+without its bytes. The order is cut into ranges at keys that depend on the pages only,
+and within a range a new file starts before one would pass ``ROLL`` compressed bytes, so
+the same pages give the same files however Spark splits the work. Payloads are shuffled
+once. Spark writes the files under a temporary name; they are then
 renamed, and a manifest that lists them is put in place last. Readers take only files
 of a manifest, so an interrupted write is never seen as an archive.
 """
@@ -15,19 +16,22 @@ import json
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.tables import new_location, read_table, write_and_reload
 
-#: Compressed bytes after which a new file starts, and payloads too small to be worth a revisit.
-ROLL, LEAST_REVISIT = 1 << 26, 100
+#: Largest file in compressed bytes (one larger record has a file to itself), payload bytes
+#: of a range, and keys sampled for each range to find where it ends.
+ROLL, RANGE, SAMPLE = 1 << 25, 1 << 26, 50
+#: Smaller payloads are not worth a revisit.
+LEAST_REVISIT = 100
 #: Records carry this date, because pages have none.
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,25 +69,50 @@ def build_record(key, url: str | None, payload: bytes, first) -> bytes:
     return b"WARC/1.1\r\n" + "".join(f"{n}: {v}\r\n" for n, v in headers).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compressed record and its size for each (key, url, payload, first)."""
-    for batch in batches:
-        members = [gzip_member(build_record(key.as_py(), url.as_py(), (payload.as_py() or "").encode(), first.as_py()))
-                   for key, url, payload, first in zip(*batch.columns)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([len(m) for m in members], pa.int64()),
-                                          pa.array(members, pa.binary())], names=["key", "url", "size", "member"])
+def pack_records(roll: int):
+    """Compressed records of sorted (range, key, url, payload, first), each with its file and place there."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, number, size = None, 0, 0
+        for batch in batches:
+            files, places, members = [], [], []
+            for part, key, url, payload, first in zip(*batch.columns):
+                member = gzip_member(build_record(key.as_py(), url.as_py(), (payload.as_py() or "").encode(), first.as_py()))
+                if part.as_py() != current:
+                    current, number, size = part.as_py(), 0, 0
+                elif size and size + len(member) > roll:
+                    number, size = number + 1, 0
+                files.append(f"{current:07d}-{number:04d}")
+                places.append(size)
+                members.append(member[:-1])
+                size += len(member)
+            yield pa.RecordBatch.from_arrays([pa.array(files, pa.string()), pa.array(places, pa.int64()), pa.array(members, pa.binary())],
+                                             names=["file", "at", "member"])
 
-def running_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds to each record the compressed bytes before it in its task, and the task's number."""
-    part, before = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        starts = []
-        for size in batch.column(1).to_pylist():
-            starts.append(before)
-            before += size
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(starts, pa.int64()), pa.array([part] * len(starts), pa.int32())],
-                                         names=["record", "size", "before", "part"])
+    return pack
+
+
+def range_bounds(pages: DataFrame, size: int) -> list:
+    """Keys at which the order is cut into ranges of about ``size`` payload bytes.
+
+    They come from keys sampled by hash, ``SAMPLE`` for each range, so they are the same in every run."""
+    total = pages.agg(F.sum(F.octet_length("payload")).alias("bytes"), F.count("key").alias("rows")).first()
+    ranges = -(-(total["bytes"] or 0) // size)
+    if ranges < 2:
+        return []
+    every = max(1, total["rows"] // (SAMPLE * ranges))
+    keys = sorted(r[0] for r in pages.where(F.col("key").isNotNull() & (F.pmod(F.xxhash64("key"), F.lit(every)) == 0)).select("key").collect())
+    return sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)} if keys else ())
+
+
+def range_of(key: Column, bounds: list) -> Column:
+    """Number of the range that holds a key; NULL keys are in the first."""
+
+    @F.arrow_udf("int")
+    def find(keys: pa.Array) -> pa.Array:
+        return pa.array([0 if k is None else bisect_right(bounds, k) for k in keys.to_pylist()], pa.int32())
+
+    return find(key) if bounds else F.lit(0)
 
 
 def first_of_equal(pages: DataFrame) -> DataFrame:
@@ -94,7 +123,8 @@ def first_of_equal(pages: DataFrame) -> DataFrame:
     return sized.join(shared, "digest").where("key > first").select("key", "digest", "first").distinct()
 
 
-def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html", roll: int = ROLL) -> None:
+def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html",
+                   roll: int = ROLL, size: int = RANGE) -> None:
     """Write a record for each row of ``pages`` to new ``.warc.gz`` files in the folder ``path``.
 
     A NULL payload is empty. Of payloads of at least ``LEAST_REVISIT`` bytes that are equal,
@@ -104,28 +134,14 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     spark = pages.sparkSession
     named = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(payload).alias("payload"))
     known = write_and_reload(first_of_equal(named), new_location(spark, "revisits"))
-    digest = F.sha2(F.coalesce("payload", F.lit("")).cast("binary"), 256)
-    kind = named.schema["key"].dataType.simpleString()
-    members = (named.withColumn("digest", digest).join(known, ["key", "digest"], "left").select("key", "url", "payload", "first")
-               .mapInArrow(pack_records, f"key {kind}, url string, size long, member binary"))
-    stored = write_and_reload(members.withColumn("record", F.monotonically_increasing_id()), new_location(spark, "records"))
-
-    order = ["key", "url", "check"]
-    placed = (stored.select("key", "url", F.xxhash64("member").alias("check"), "record", "size").repartitionByRange(*order)
-              .sortWithinPartitions(*order).select("record", "size").mapInArrow(running_sizes, "record long, size long, before long, part int"))
-    placed = write_and_reload(placed, new_location(spark, "places"))
-    offsets, total = [], 0
-    for row in placed.groupBy("part").agg(F.sum("size").alias("size")).orderBy("part").collect():
-        offsets += [F.lit(row["part"]), F.lit(total)]
-        total += row["size"]
-    at = F.col("before") + F.create_map(*offsets)[F.col("part")] if offsets else F.col("before")
-    files = placed.select("record", at.alias("at"), F.floor(at / roll).cast("int").alias("file"))
-
+    order = ["range", "key", "url", "digest"]
+    placed = (named.withColumn("digest", F.sha2(F.coalesce("payload", F.lit("")).cast("binary"), 256))
+              .join(known, ["key", "digest"], "left").withColumn("range", range_of(F.col("key"), range_bounds(named, size)))
+              .repartition("range").sortWithinPartitions(*order).select("range", "key", "url", "payload", "first"))
     temporary = f"{path.rstrip('/')}/_temporary-{uuid.uuid4().hex[:12]}"
-    # Members end in a zero byte, which the text writer adds back as the end of its line.
-    line = F.substring("member", F.lit(1), F.octet_length("member") - 1).cast("string")
-    (stored.select("record", "member").join(files, "record").repartition("file").sortWithinPartitions("file", "at")
-     .select(line.alias("value"), "file").write.partitionBy("file").option("lineSep", "\0").text(temporary))
+    # Members end in a zero byte, which is left out and added back by the text writer as the end of its line.
+    (placed.mapInArrow(pack_records(roll), "file string, at long, member binary").sortWithinPartitions("file", "at")
+     .select(F.col("member").cast("string").alias("value"), "file").write.partitionBy("file").option("lineSep", "\0").text(temporary))
     commit(spark, temporary, path.rstrip("/"))
 
 
@@ -138,12 +154,12 @@ def commit(spark: SparkSession, temporary: str, path: str) -> None:
     for folder in system.listStatus(at(temporary)):
         number = folder.getPath().getName().partition("file=")[2]
         if number:
-            parts = [f for f in system.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-")]
-            for i, part in enumerate(parts):
-                name = f"pages-{int(number):06d}-{i}.warc.gz"
-                if not system.rename(part.getPath(), at(f"{path}/{name}")):
-                    raise OSError(f"{path}/{name} cannot be put in place")
-                files.append({"name": name, "bytes": part.getLen()})
+            # A range is in one task, so each file has one part.
+            part, = (f for f in system.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-"))
+            name = f"pages-{number}.warc.gz"
+            if not system.rename(part.getPath(), at(f"{path}/{name}")):
+                raise OSError(f"{path}/{name} cannot be put in place")
+            files.append({"name": name, "bytes": part.getLen()})
     out = system.create(at(f"{temporary}/{MANIFEST}"), True)
     out.write(json.dumps({"files": sorted(files, key=lambda f: f["name"])}, indent=1).encode())
     out.close()
