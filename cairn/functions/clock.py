@@ -72,3 +72,13 @@ def hour_chunk_of(name: str) -> Column:
     sequences into ordered chunks."""
     c = F.col(name)
     return F.unix_date(F.to_date(c)).cast("bigint") * 24 + F.hour(c)
+
+
+def wall_clock_text(time: Column, digits: int = 3) -> Column:
+    """A time without zone as ``yyyy-MM-dd HH:mm:ss`` and ``digits`` of the second's fraction.
+
+    Formatting functions would take it through the session's zone and shift times that
+    do not exist there."""
+    text = time.cast("string")
+    whole = F.substring(text, 1, 19)
+    return F.concat(whole, F.lit("."), F.rpad(F.split_part(text, F.lit("."), F.lit(2)), digits, "0")) if digits else whole

@@ -7,14 +7,6 @@ from pyspark.sql import functions as F
 
 from cairn.functions.clock import parse_event_time
 
-# Fields of one game-log document; every value is read as its JSON text.
-LOG_DOCUMENT_SCHEMA = ("struct<datetime_iso8601:string,user_event:string,"
-                       "user_login:string,ip_address:string,agent:string>")
-
-TYPED_LOG_COLUMNS = ["log_file_name", "log_file_row_id", "datetime_iso8601",
-                     "user_event", "user_login", "ip_address"]
-
-
 LOG_KEYS = ["datetime_iso8601", "user_event", "user_login", "ip_address"]
 
 
@@ -25,8 +17,9 @@ def with_log_fields(df: DataFrame, raw: str, keep: list[str]) -> DataFrame:
 
     ``json_tuple`` parses each document once for all keys, and as a generator it
     keeps later filters on the fields above it, so the optimizer cannot push them
-    down as separate re-parses of the document."""
-    return df.select(*keep, F.json_tuple(F.col(raw), *LOG_KEYS).alias(*[f"_{k}" for k in LOG_KEYS]))
+    down as separate re-parses of the document. It would accept text after the closing
+    brace, so such documents are taken out first."""
+    return df.select(*keep, F.json_tuple(F.when(F.rtrim(F.col(raw)).endswith("}"), F.col(raw)), *LOG_KEYS).alias(*[f"_{k}" for k in LOG_KEYS]))
 
 
 def typed_log_values() -> list[Column]:
@@ -36,22 +29,6 @@ def typed_log_values() -> list[Column]:
             F.col("_ip_address").alias("ip_address")]
 
 
-def log_document(raw: Column) -> Column:
-    """Parse a log document into a struct of its text fields. A document that does not
-    parse gives a struct of NULLs; a key that is absent or JSON null gives NULL."""
-    return F.from_json(raw, LOG_DOCUMENT_SCHEMA)
-
-
-def typed_log_fields(doc: Column) -> list[Column]:
-    """The typed columns of a parsed log document."""
-    return [
-        parse_event_time(doc["datetime_iso8601"]).alias("datetime_iso8601"),
-        doc["user_event"].alias("user_event"),
-        doc["user_login"].alias("user_login"),
-        doc["ip_address"].alias("ip_address"),
-    ]
-
-
 def is_json_object(raw: Column) -> Column:
     """True when the text parses as JSON and its top-level value is an object."""
     v = F.try_parse_json(raw)
@@ -73,6 +50,7 @@ def variant_type_name(v: Column) -> Column:
             .when(head == "ARRAY", "ARRAY")
             .when(head == "STRING", "VARCHAR")
             .when(head.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "INTEGER")
+            .when(s.rlike(r"^DECIMAL\(\d+,0\)"), "INTEGER")
             .when(head == "DECIMAL", "DECIMAL")
             .when(head.isin("DOUBLE", "FLOAT"), "DOUBLE")
             .when(head == "BOOLEAN", "BOOLEAN")

@@ -51,8 +51,12 @@ def wkt_point(lng: Column, lat: Column) -> Column:
 
 def bbox_around(lng: float, lat: float, radius_m: float) -> tuple[float, float, float, float]:
     """A lng/lat box that contains every point within ``radius_m`` of (lng, lat); a cheap
-    prefilter before the exact distance test."""
+    prefilter before the exact distance test. It spans all longitudes where the circle
+    holds a pole or crosses longitude 180."""
     dlat = math.degrees(radius_m / EARTH_RADIUS_M)
-    coslat = max(math.cos(math.radians(min(abs(lat) + dlat, 90.0))), 1e-12)
-    dlng = min(180.0, dlat / coslat)
+    if abs(lat) + dlat >= 89.9:
+        return -180.0, 180.0, lat - dlat, lat + dlat
+    dlng = dlat / math.cos(math.radians(abs(lat) + dlat))
+    if abs(lng) + dlng > 180.0:
+        return -180.0, 180.0, lat - dlat, lat + dlat
     return lng - dlng, lng + dlng, lat - dlat, lat + dlat

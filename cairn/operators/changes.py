@@ -23,10 +23,10 @@ STATE_COLUMNS = ["customer_id", *TRACKED, "last_change_id"]
 
 def last_changes(changes: DataFrame, applies: Column | None = None) -> DataFrame:
     """Per member, the last applied change as columns ``_at``, ``_id``, ``_op`` and the
-    tracked values. ``applies`` limits which changes count (for point-in-time reads)."""
-    c = changes.dropDuplicates(["change_id"])
-    if applies is not None:
-        c = c.where(applies)
+    tracked values. ``applies`` limits which changes count (for point-in-time reads); as
+    nothing stands between it and the table, it reaches the scan. Repeated rows do not
+    change a maximum."""
+    c = changes if applies is None else changes.where(applies)
     last = F.max(F.struct(F.col("changed_at").alias("_at"), F.col("change_id").alias("_id"),
                           F.col("op").alias("_op"), *[F.col(t) for t in TRACKED]))
     return c.groupBy("customer_id").agg(last.alias("_c")).select("customer_id", "_c.*")

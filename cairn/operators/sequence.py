@@ -81,6 +81,8 @@ def with_quantile_bucket(df: DataFrame, value: str, name: str, buckets: int = 25
     rows are placed by binary search (``Bucketizer``)."""
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(float(b) for b in df.approxQuantile(value, probs, error) if b is not None))
+    if not bounds:
+        return df.withColumn(name, F.lit(0).cast("bigint"))
     splits = [float("-inf"), *bounds, float("inf")]
     b = Bucketizer(splits=splits, inputCol=value, outputCol=name, handleInvalid="keep")
     return b.transform(df).withColumn(name, F.col(name).cast("bigint"))

@@ -16,6 +16,7 @@ from cairn.sources.delimited import (read_by_header, read_csv, read_csv_strings,
                                      read_records, split_fields, validate, with_record_status)
 from cairn.sources.files import list_files
 from cairn.sources.logfiles import TYPED_COLUMNS, parse_log_files, read_log_files
+from cairn.tables import path_exists
 
 
 def append(df: DataFrame, target: str) -> DataFrame:
@@ -148,11 +149,9 @@ def load_new_log_files(spark: SparkSession, folder: str, typed: str, rejected: s
     ``loaded`` are read; their names are then added to it (rejected ones too, so each
     is reported once per first sight). A run with no new files adds nothing."""
     listing = list_files(spark, folder).select(F.col("relative_path").alias("log_file_name"))
-    try:
-        seen = spark.read.parquet(loaded)
-    except Exception:
-        seen = spark.createDataFrame([], "log_file_name string")
-    new = listing.join(seen, "log_file_name", "left_anti")
+    new = listing
+    if path_exists(spark, loaded):
+        new = listing.join(spark.read.parquet(loaded), "log_file_name", "left_anti")
     names = [r[0] for r in new.collect()]
     if names:
         base = folder.rstrip("/")
@@ -162,9 +161,16 @@ def load_new_log_files(spark: SparkSession, folder: str, typed: str, rejected: s
     return spark.read.parquet(typed).select(*TYPED_COLUMNS)
 
 
-def truncate_and_reload(spark: SparkSession, folder: str, typed: str, rejected: str) -> DataFrame:
+def truncate_and_reload(spark: SparkSession, folder: str, typed: str, rejected: str,
+                        loaded: str | None = None) -> DataFrame:
     """Empty the typed table and load every file again, forgetting earlier loads: the
-    table is rewritten from the files alone, so no earlier row survives."""
+    table is rewritten from the files alone, so no earlier row survives. The list of
+    loaded files at ``loaded``, if given, is rewritten to match, so the next incremental
+    load starts from here. A stream over the table starts anew with a new checkpoint."""
+    if loaded:
+        names = list_files(spark, folder).select(F.col("relative_path").alias("log_file_name"),
+                                                 F.current_timestamp().alias("loaded_at"))
+        names.write.mode("overwrite").parquet(loaded)
     rows, bad = parse_log_files(read_log_files(spark, folder))
     rows.write.mode("overwrite").parquet(typed)
     bad.write.mode("overwrite").parquet(rejected)

@@ -16,17 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.clock import hour_chunk_of, minutes_crossed, time_of_day_name, utc_to_local
+from cairn.functions.clock import hour_chunk_of, minutes_crossed, time_of_day_name, utc_to_local, wall_clock_text
 from cairn.functions.documents import has_key, is_json_object, typed_log_values, with_log_fields
 from cairn.functions.network import ip_block, ipv4_to_int
 from cairn.operators.dml import delete_rows
 from cairn.operators.merge import insert_new
 from cairn.operators.range_join import interval_join
 from cairn.operators.sequence import with_next
-from cairn.tables import new_location, read_table, write_and_reload
+from cairn.tables import new_location, path_exists, read_table, write_and_reload
 
 ENHANCED_COLUMNS = ["ip_address", "gamer_name", "game_event_name", "game_event_utc", "city", "region",
                     "country", "gamer_ltz_name", "game_event_ltz", "dow_name", "loc_hour", "tod_name"]
+ENHANCED_SCHEMA = ("ip_address string, gamer_name string, game_event_name string, game_event_utc timestamp_ntz, city string, "
+                   "region string, country string, gamer_ltz_name string, game_event_ltz timestamp_ntz, dow_name string, "
+                   "loc_hour int, tod_name string")
 
 # Session-length bands by whole minutes, as (upper bound exclusive, label); the rest
 # is the last label.
@@ -153,7 +156,7 @@ def event_timeline(enhanced: DataFrame) -> DataFrame:
     (gamer, hour) chunk is sorted and joined first, then chunks are joined in order."""
     ev = (enhanced.where(F.col("gamer_name").isNotNull())
           .select("gamer_name",
-                  F.date_format("game_event_ltz", "yyyy-MM-dd HH:mm:ss.SSS").alias("_t"),
+                  wall_clock_text(F.col("game_event_ltz")).alias("_t"),
                   hour_chunk_of("game_event_ltz").alias("_chunk")))
     chunks = (ev.groupBy("gamer_name", "_chunk")
               .agg(F.count(F.lit(1)).alias("_n"),
@@ -268,15 +271,13 @@ def merge_enhanced(target: str, source: DataFrame) -> DataFrame:
     spark = source.sparkSession
     src = source.select(*ENHANCED_COLUMNS).withColumn("event_date", F.to_date("game_event_utc"))
     rows = src
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if path_exists(spark, target):
         # Distinct event dates of the source: one value per day, a short list.
         dates = [r[0] for r in src.select("event_date").where(F.col("event_date").isNotNull()).distinct().collect()]
-        current = spark.read.parquet(target).where(F.col("event_date").isin(dates)).select(*ENHANCED_COLUMNS)
+        current = spark.read.schema(src.schema).parquet(target).where(F.col("event_date").isin(dates)).select(*ENHANCED_COLUMNS)
         rows = insert_new(current, src, MERGE_KEYS)
-    rows.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(target)
-    return spark.read.parquet(target).select(*ENHANCED_COLUMNS)
+    rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(target)
+    return spark.read.schema(src.schema).parquet(target).select(*ENHANCED_COLUMNS)
 
 
 def merge_logs_enhanced(spark: SparkSession, root: str, out: str | None = None, runs: int = 2) -> DataFrame:

@@ -19,15 +19,7 @@ from pyspark.sql import functions as F
 from cairn.functions.clock import epoch_minute_of
 from cairn.operators.dml import delete_rows
 from cairn.operators.sequence import global_row_number, with_quantile_bucket
-from cairn.tables import new_location, read_table, write_and_reload
-
-WIDE_COLUMNS = [
-    "date", "order_id", "truck_id", "order_ts", "order_detail_id", "line_number", "truck_brand_name",
-    "menu_type", "primary_city", "region", "country", "franchise_flag", "franchise_id",
-    "franchisee_first_name", "franchisee_last_name", "location_id", "customer_id", "first_name",
-    "last_name", "e_mail", "phone_number", "children_count", "gender", "marital_status", "menu_item_id",
-    "menu_item_name", "quantity", "unit_price", "price", "order_amount", "order_tax_amount",
-    "order_discount_amount", "order_total"]
+from cairn.tables import new_location, path_exists, read_table, write_and_reload
 
 
 def _star_core(spark: SparkSession, root: str) -> DataFrame:
@@ -45,9 +37,14 @@ def _star_core(spark: SparkSession, root: str) -> DataFrame:
             .join(loc, F.col("oh.location_id") == F.col("loc.location_id").cast("double")))
 
 
-def orders_wide(spark: SparkSession, root: str) -> DataFrame:
+def orders_wide(spark: SparkSession, root: str, view: str = "orders_wide") -> DataFrame:
     """One row per order line with header, truck, menu item, franchise, location and
-    loyalty member, plus the order date."""
+    loyalty member, plus the order date; published as the temporary view ``view``."""
+    _wide_lines(spark, root).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
+def _wide_lines(spark: SparkSession, root: str) -> DataFrame:
     cl = read_table(spark, root, "customer_loyalty").alias("cl")
     j = _star_core(spark, root).join(cl, F.col("oh.customer_id") == F.col("cl.customer_id"), "left")
     return j.select(
@@ -108,16 +105,16 @@ def loyalty_metrics(spark: SparkSession, root: str) -> DataFrame:
         F.col("total_sales").cast("decimal(38,4)"), "visited_location_ids")
 
 
-def order_retention_delete(spark: SparkSession, root: str, days: int = 180) -> DataFrame:
-    """Keep orders no more than ``days`` older than the newest order. The newest time
-    is one scalar, so the cutoff is a literal filter that reaches the Parquet scan."""
-    oh = read_table(spark, root, "order_header").select("order_id", "truck_id", "customer_id", "order_ts",
-                                                         "order_total")
+def order_retention_delete(spark: SparkSession, root: str, days: int = 180, out: str | None = None) -> DataFrame:
+    """Delete orders more than ``days`` older than the newest one: write the rest, with
+    all columns, as a new version of the order table and return its main columns. The
+    newest time is one scalar, so the cutoff is a literal filter that reaches the scan."""
+    oh = read_table(spark, root, "order_header")
     newest = oh.agg(F.max("order_ts")).first()[0]
-    if newest is None:
-        return oh.where(F.lit(False))
-    cutoff = newest - dt.timedelta(days=days)
-    return delete_rows(oh, F.col("order_ts") < F.lit(cutoff).cast("timestamp_ntz"))
+    if newest is not None:
+        oh = delete_rows(oh, F.col("order_ts") < F.lit(newest - dt.timedelta(days=days)).cast("timestamp_ntz"))
+    stored = write_and_reload(oh, out or new_location(spark, "order_header"))
+    return stored.select("order_id", "truck_id", "customer_id", "order_ts", "order_total")
 
 
 def describe_order_lines(spark: SparkSession, root: str,
@@ -231,10 +228,13 @@ def fulfilment_rows(spark: SparkSession, root: str, max_picks: int = 5) -> DataF
 
 
 def drink_order_fulfilment(spark: SparkSession, root: str, queue: str | None = None) -> DataFrame:
-    """Append new orders to the queue table (defaults fill omitted columns: not filled,
-    order time from the order) and return the queue."""
+    """Append orders that are not queued yet to the queue table (defaults fill omitted
+    columns: not filled, order time from the order) and return the queue."""
+    queue = queue or new_location(spark, "order_queue")
     rows = insert_with_defaults(fulfilment_rows(spark, root), QUEUE_COLUMNS, queue_defaults())
-    return write_and_reload(rows, queue or new_location(spark, "order_queue"), mode="append")
+    if path_exists(spark, queue):
+        rows = rows.join(spark.read.parquet(queue).select("order_id"), "order_id", "left_anti").select(*rows.columns)
+    return write_and_reload(rows, queue, mode="append")
 
 
 def mark_filled(queue: DataFrame, served_ids: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cairn.sources.delimited import CSV_OPTIONS
-from cairn.streaming.common import run_available
+from cairn.streaming.common import ANY_AGE, run_available
 
 
 def ingest_csv(spark: SparkSession, folder: str, schema: StructType, target: str, checkpoint: str,
                header: bool = True, every: str | None = None):
     """Load new comma files from ``folder`` into ``target``. A file already seen (same
     name, even if delivered again) is not read again."""
-    stream = (spark.readStream.options(**CSV_OPTIONS).schema(schema).option("header", str(header).lower())
+    stream = (spark.readStream.options(**CSV_OPTIONS, **ANY_AGE).schema(schema).option("header", str(header).lower())
               .csv(folder))
     return run_available(stream.writeStream.format("parquet").option("path", target)
                          .option("checkpointLocation", checkpoint), every)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cairn.operators.changes import STATE_COLUMNS, apply_last, last_changes
-from cairn.streaming.common import batch_versions, run_available
+from cairn.streaming.common import ANY_AGE, batch_versions, run_available
 from cairn.tables import write_and_reload
 
 
@@ -20,7 +20,7 @@ def upsert_changes(spark: SparkSession, changes_folder: str, schema: StructType,
                    every: str | None = None):
     """Record the latest change per member of every change file arriving in
     ``changes_folder`` under ``latest`` (restartable from ``checkpoint``)."""
-    stream = spark.readStream.schema(schema).parquet(changes_folder)
+    stream = spark.readStream.options(**ANY_AGE).schema(schema).parquet(changes_folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -42,6 +42,12 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared dir for one job output."""
     return f"{shared_dir(spark)}/cairn/{name}-{uuid.uuid4().hex[:12]}"
