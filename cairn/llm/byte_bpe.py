@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.tokens import SegmentMemo
+from cairn.llm.workers import kept_in_worker
 from cairn.tables import read_table
 
 #: The pattern that splits a text before merging. White space is spelled out because
@@ -131,7 +131,7 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def load_codec(path: str) -> Codec:
     return Codec(path)
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cairn.llm.workers import kept_in_worker
 from cairn.tables import read_table
 
 #: Labelled rows per language, and characters of each, that the automata are built from.
@@ -150,7 +151,7 @@ class Parser:
         return named, scores
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def load_parser(sample: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(sample)
 

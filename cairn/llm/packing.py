@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StructField, StructType)
 
 from cairn.llm.tokens import SEPARATORS, SegmentMemo, load_tokenizer
+from cairn.llm.workers import kept_in_worker
 from cairn.tables import read_table
 
 #: Tokens that a task gathers before it packs them.
@@ -80,7 +80,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[tuple[i
     return places, sequences
 
 
-@lru_cache(maxsize=4)
+@kept_in_worker
 def word_ids(path: str) -> SegmentMemo:
     """Token ids of single words as little-endian unsigned 32-bit integers."""
     tokenizer = load_tokenizer(path)

@@ -168,6 +168,13 @@ def covered_spans(starts: list[dict] | None) -> list[tuple[int, int]]:
     return spans
 
 
+def uncovered(data: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The bytes outside the given runs."""
+    ends = [0, *(end for _, end in spans)]
+    begins = [*(begin for begin, _ in spans), len(data)]
+    return b"".join(data[a:b] for a, b in zip(ends, begins))
+
+
 def cut_spans(text: Column, starts: Column) -> Column:
     """A struct of the ``kept`` bytes of a text, ``n_removed`` bytes and ``n_spans`` removed runs."""
 
@@ -176,9 +183,7 @@ def cut_spans(text: Column, starts: Column) -> Column:
         kept, removed, counts = [], [], []
         for value, given in zip(texts, runs):
             data, spans = (value.as_py() or "").encode(), covered_spans(given.as_py())
-            ends = [0, *(end for _, end in spans)]
-            begins = [*(begin for begin, _ in spans), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(ends, begins)))
+            kept.append(uncovered(data, spans))
             removed.append(len(data) - len(kept[-1]))
             counts.append(len(spans))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64())],
@@ -195,20 +200,20 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     starts, _ = find_repeats(docs, key, text)
     packed = docs.select(F.struct(*names).alias("doc"), F.xxhash64(key).alias("text_id"), F.xxhash64(text).alias("text_hash"))
     joined = packed.join(starts, ["text_id", "text_hash"], "left")
-    kept = F.when(F.col("starts").isNull(), F.col("doc")[text]).otherwise(whole_characters(cut_spans(F.col("doc")[text], F.col("starts"))["kept"]))
-    cut = joined.select("doc", kept.alias("kept"))
+    cut = joined.select("doc", cut_text(F.col("doc")[text], F.col("starts")).alias("kept"))
     columns = {text: F.col("kept"), "n_chars": F.coalesce(F.length("kept"), F.lit(0)).cast("long")}
     return cut.select(*(columns.get(n, F.col("doc")[n]).alias(n) for n in names))
 
 
-def whole_characters(data: Column) -> Column:
-    """UTF-8 bytes as text, less the bytes of characters that were cut through."""
+def cut_text(text: Column, starts: Column) -> Column:
+    """A text less its repeated bytes and less characters that were cut through; unchanged without any."""
 
     @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([(v.as_py() or b"").decode("utf-8", "ignore") for v in values], pa.string())
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.array([uncovered(t.as_py().encode(), covered_spans(r.as_py())).decode("utf-8", "ignore") if r.is_valid else t.as_py()
+                         for t, r in zip(texts, runs)], pa.string())
 
-    return decode(data)
+    return cut(text, starts)
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import xxhash
 
-from cairn.llm.tokens import SegmentMemo
+from cairn.llm.workers import kept_in_worker
 
 #: Words per shingle.
 WORDS = 5
@@ -19,11 +17,6 @@ BINS, ROWS = 256, 6
 WEIGHTS = np.random.default_rng(1).integers(1 << 62, 1 << 63, max(WORDS, ROWS), np.uint64) | np.uint64(1)
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> SegmentMemo:
-    return SegmentMemo(xxhash.xxh3_64_intdigest)
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; equal ones stay equal and different ones different."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -40,14 +33,14 @@ def shingle_set(words: list[bytes]) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``WORDS`` words; of all words together if there are fewer."""
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     if len(hashes) < WORDS:
         return mix((hashes * WEIGHTS[:len(hashes)]).sum(keepdims=True) + np.uint64(len(hashes)))
     size = len(hashes) - WORDS + 1
     return np.unique(mix(sum(hashes[i:i + size] * WEIGHTS[i] for i in range(WORDS))))
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def donors() -> np.ndarray:
     """For each bin, all bins in an order of its own, in which an empty one looks for a value."""
     return np.random.default_rng(2).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)

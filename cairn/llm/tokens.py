@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.llm.workers import kept_in_worker
 from cairn.tables import read_table
 
 #: Characters per chunk and shared by neighbouring chunks at first.
@@ -37,21 +38,13 @@ CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
 
 class SegmentMemo(dict):
-    """Values of text segments, computed once and forgotten all together when full.
-
-    A Python worker serves one job after another; the memo in use empties the last one's."""
-
-    filled: "SegmentMemo | None" = None
+    """Values of text segments, computed once and forgotten all together when full."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
 
     def __missing__(self, segment):
-        if SegmentMemo.filled is not self:
-            if SegmentMemo.filled is not None:
-                SegmentMemo.filled.clear()
-            SegmentMemo.filled = self
         if len(self) >= MEMO:
             self.clear()
         value = self.compute(segment)
@@ -60,7 +53,7 @@ class SegmentMemo(dict):
         return value
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def load_tokenizer(path: str):
     """The tokenizer stored in a ``.json`` file, one per worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -72,7 +65,7 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-@lru_cache(maxsize=4)
+@kept_in_worker
 def segment_counts(path: str) -> SegmentMemo:
     tokenizer = load_tokenizer(path)
     return SegmentMemo(lambda segment: len(tokenizer.encode(segment, add_special_tokens=False).ids))
