@@ -19,7 +19,7 @@ def with_log_fields(df: DataFrame, raw: str, keep: list[str]) -> DataFrame:
     keeps later filters on the fields above it, so the optimizer cannot push them
     down as separate re-parses of the document. It would accept text after the closing
     brace, so such documents are taken out first."""
-    return df.select(*keep, F.json_tuple(F.when(F.rtrim(F.col(raw)).endswith("}"), F.col(raw)), *LOG_KEYS).alias(*[f"_{k}" for k in LOG_KEYS]))
+    return df.select(*keep, F.json_tuple(F.when(F.rtrim(F.col(raw), F.lit(" \t\r\n")).endswith("}"), F.col(raw)), *LOG_KEYS).alias(*[f"_{k}" for k in LOG_KEYS]))
 
 
 def typed_log_values() -> list[Column]:
