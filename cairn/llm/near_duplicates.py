@@ -2,9 +2,10 @@
 
 Each text gives one signature in one pass over its word shingles. Texts that agree in
 a band of the signature share a bucket. A bucket of any size yields two stars of
-candidate pairs, around its smallest and its largest member, so the number of pairs
-grows with the number of texts. Every candidate pair is confirmed on the full shingle
-sets, and documents linked directly or through others form a group.
+candidate pairs, so the number of pairs grows with the number of texts. Every candidate
+pair is confirmed on the full shingle sets, and documents linked directly or through
+others form a group. Buckets that still hold several groups get new centres, until
+no more groups are linked.
 
 Equal word sequences are reduced to one text first, so thousands of copies cost no
 more than one. Texts travel only for the confirmation, at most ``MEMBERS`` of a star
@@ -63,12 +64,60 @@ def confirm(percent: int):
     return compare
 
 
-def candidate_stars(texts: DataFrame) -> DataFrame:
-    """Distinct ``(hub, words)`` pairs of texts that share a bucket with its smallest or largest member."""
-    rows = texts.select("words", F.explode("bands").alias("bucket"))
-    hubs = (rows.groupBy("bucket").agg(F.min("words").alias("first"), F.max("words").alias("last"))
-            .where("first < last").select("bucket", F.explode(F.array("first", "last")).alias("hub")))
-    return rows.join(hubs, "bucket").where("words <> hub").select("hub", "words").distinct()
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``(words, size, bucket, weight)`` for each text and each of its buckets that holds others, too.
+
+    The weight sums the sizes of the text's buckets. It is largest for a text that many
+    others were made from: it agrees with all of them, and they agree less with each other."""
+    rows = texts.select("words", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
+    filled = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    rows = write_and_reload(rows.join(filled, "bucket"), new_location(texts.sparkSession, "buckets"))
+    return rows.drop("n").join(rows.groupBy("words").agg(F.sum("n").alias("weight")), "words")
+
+
+def candidate_stars(buckets: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Distinct ``(hub, words)`` pairs of texts of different groups that share a bucket with one of its two centres.
+
+    Centres are the text with the largest weight and a random one in the first turn, and
+    two random ones later. Pairs too different in size to be similar are left out."""
+    text = F.struct("words", "size", "group")
+    random = lambda salt: F.xxhash64("words", "bucket", F.lit(2 * turn + salt))
+    hubs = (buckets.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.min_by(text, random(0)).alias("one"),
+                                          F.min_by(text, random(1) if turn else F.struct(-F.col("weight"), "words")).alias("other"))
+            .where("least < most").select("bucket", F.explode(F.array("one", "other")).alias("hub")))
+    alike = 100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")
+    return (buckets.join(hubs, "bucket").where((F.col("group") != F.col("hub.group")) & alike)
+            .select(F.col("hub.words").alias("hub"), "words").distinct())
+
+
+def confirmed_links(stars: DataFrame, texts: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ``stars`` whose full shingle sets are similar, as ``(a, b)``."""
+    shares = stars.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("shares"))
+    members = (stars.join(shares, "hub").select("hub", "words", F.pmod(F.xxhash64("words"), F.col("shares")).cast("int").alias("share"))
+               .unionByName(shares.select("hub", F.col("hub").alias("words"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))))
+    placed = members.join(texts.select("words", "at"), "words").select("hub", "words", "share", "at.id", "at.row")
+    found = placed.alias("m").join(keyed.alias("d"), F.col("m.id").eqNullSafe(F.col("d.id")) & (F.col("m.row") == F.col("d.row")))
+    return (found.select("hub", "words", "text", "share").repartition("hub", "share")
+            .sortWithinPartitions("hub", "share", F.col("words") != F.col("hub"))
+            .select("hub", "words", "text").mapInArrow(confirm(percent), "a binary, b binary"))
+
+
+def linked_groups(texts: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+    """``(node, root)`` for every text that is linked to others, directly or through them, but for the roots.
+
+    A turn compares the centres of every bucket with its texts of other groups. Turns go on,
+    with new centres, until one links no more groups."""
+    spark = texts.sparkSession
+    buckets = write_and_reload(shared_buckets(texts), new_location(spark, "shared"))
+    roots, turn = spark.createDataFrame([], "node binary, root binary"), 0
+    while True:
+        grouped = buckets.join(roots.withColumnRenamed("node", "words"), "words", "left").withColumn("group", F.coalesce("root", "words"))
+        stars = write_and_reload(candidate_stars(grouped, turn, percent), new_location(spark, "stars"))
+        links = write_and_reload(confirmed_links(stars, texts, keyed, percent), new_location(spark, "confirmed"))
+        if links.isEmpty():
+            return roots
+        roots = connected_components(links.unionByName(roots.toDF("a", "b")))
+        turn += 1
 
 
 def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -86,20 +135,10 @@ def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
                               new_location(spark, "signatures"))
     texts = write_and_reload(
         signed.where("words IS NOT NULL").groupBy("words").agg(
-            F.min("id").alias("least"), F.min(F.struct("id", "row")).alias("at"), F.first("bands").alias("bands")),
+            F.min("id").alias("least"), F.min(F.struct("id", "row")).alias("at"), F.first("n_shingles").alias("n_shingles"),
+            F.first("bands").alias("bands")),
         new_location(spark, "texts"))
-    stars = write_and_reload(candidate_stars(texts), new_location(spark, "stars"))
-
-    shares = stars.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("shares"))
-    members = (stars.join(shares, "hub").select("hub", "words", F.pmod(F.xxhash64("words"), F.col("shares")).cast("int").alias("share"))
-               .unionByName(shares.select("hub", F.col("hub").alias("words"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))))
-    placed = members.join(texts.select("words", "at"), "words").select("hub", "words", "share", "at.id", "at.row")
-    found = placed.alias("m").join(keyed.alias("d"), F.col("m.id").eqNullSafe(F.col("d.id")) & (F.col("m.row") == F.col("d.row")))
-    links = (found.select("hub", "words", "text", "share").repartition("hub", "share")
-             .sortWithinPartitions("hub", "share", F.col("words") != F.col("hub"))
-             .select("hub", "words", "text").mapInArrow(confirm(percent), "a binary, b binary"))
-
-    roots = connected_components(links)
+    roots = linked_groups(texts, keyed, percent)
     grouped = texts.select("words", "least").join(roots.withColumnRenamed("node", "words"), "words", "left")
     grouped = grouped.select("words", "least", F.coalesce("root", "words").alias("group"))
     least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))

@@ -45,6 +45,22 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_variants_of_a_text_are_linked_through_it(spark):
+    """Each made-up variant is similar to the text it was made from, but not to the others."""
+    pick = random.Random(3)
+    rows = []
+    for start in (0, 1000):
+        base = [f"w{pick.randrange(5000)}" for _ in range(400)]
+        rows.append((start + 500, " ".join(base)))
+        for i in range(300):
+            variant = list(base)
+            for at in range(0, 400, 80):
+                variant[at + pick.randrange(5, 75)] = f"{start}-{i}-{at}"
+            rows.append((start + i, " ".join(variant)))
+    found = near_duplicates.group_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r["id"] // 1000 * 1000, r["component_id"]) for r in found.collect()} == {(0, 0), (1000, 1000)}
+
+
 def test_long_chain_is_one_component(spark):
     order = list(range(60))
     random.Random(4).shuffle(order)
