@@ -50,8 +50,10 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def anchored_starts(data: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(anchor, first start, last start) for each run of starts that share an anchor; the leftmost of equals is the anchor."""
-    reach = LENGTH - GRAM + 1
+    """(anchor, first start, last start) for each run of starts that share an anchor; the leftmost of equals is the anchor.
+
+    The last run of a block is held back, as the next block may go on with it."""
+    reach, held = LENGTH - GRAM + 1, None
     for begin in range(0, len(data) - LENGTH + 1, BLOCK):
         hashes = gram_hashes(data[begin:begin + BLOCK + LENGTH - 1])
         least, width = (hashes & ~POSITION) | np.arange(len(hashes), dtype=np.uint64), 1
@@ -62,7 +64,15 @@ def anchored_starts(data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         anchors = (least & POSITION).astype(np.int64)
         first = np.flatnonzero(np.diff(anchors, prepend=-1))
         last = np.append(first[1:], len(anchors)) - 1
-        yield from zip((anchors[first] + begin).tolist(), (first + begin).tolist(), (last + begin).tolist())
+        runs = list(zip((anchors[first] + begin).tolist(), (first + begin).tolist(), (last + begin).tolist()))
+        if held and held[0] == runs[0][0]:
+            runs[0] = (held[0], held[1], runs[0][2])
+        elif held:
+            yield held
+        held = runs.pop()
+        yield from runs
+    if held:
+        yield held
 
 
 def rank_stretches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -5,7 +5,9 @@ import math
 import os
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
+
+import numpy as np
 
 import corpus_pipeline
 from cairn.llm import near_duplicates, nearest, repeats, warc
@@ -84,6 +86,22 @@ def test_removed_bytes_equal_brute_force(spark):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_runs_of_starts_go_on_across_blocks(monkeypatch):
+    data = np.random.default_rng(6).integers(97, 123, 5000, np.uint8)
+    hashes, reach = repeats.gram_hashes(data) >> np.uint64(24), repeats.LENGTH - repeats.GRAM + 1
+    anchors = [(i + int(hashes[i:i + reach].argmin()), i) for i in range(len(data) - repeats.LENGTH + 1)]
+    runs = [(anchor, [i for _, i in same]) for anchor, same in groupby(anchors, lambda a: a[0])]
+    for block in (100, 1000, 1 << 22):
+        monkeypatch.setattr(repeats, "BLOCK", block)
+        assert list(repeats.anchored_starts(data)) == [(anchor, starts[0], starts[-1]) for anchor, starts in runs]
+
+
+def test_long_text_without_repeats_stays_whole(spark):
+    text = np.random.default_rng(7).integers(97, 123, 2 * repeats.BLOCK + 5000, np.uint8).tobytes().decode()
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert repeats.without_repeats(docs).first()["text"] == text
+
+
 def test_nearest_equal_brute_force(spark):
     pick = random.Random(5)
     vectors = {i: [pick.gauss(0, 1) for _ in range(8)] for i in range(90)} | {90: [1.0] * 8, 91: [1.0] * 8, 92: [1.0] * 8}
