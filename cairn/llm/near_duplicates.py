@@ -148,11 +148,11 @@ def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
                     F.when(F.col("words").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` less near-duplicates: of each group the row with the smallest key stays.
 
     Texts without words are in no group and stay."""
-    grouped = group_documents(docs, key, text).where("words IS NOT NULL")
+    grouped = group_documents(docs, key, text, percent).where("words IS NOT NULL")
     chosen = grouped.groupBy("group").agg(F.min_by(F.struct("id", "row"), F.struct(F.col("id").isNull(), "id", "row")).alias("at"))
     chosen = chosen.select(F.col("at.id").alias("id"), F.col("at.row").alias("row"))
     packed = docs.select(F.struct(*docs.columns).alias("doc"), F.col(key).alias("id"), F.xxhash64(text).alias("row"))

@@ -10,7 +10,7 @@ from cairn.llm.workers import kept_in_worker
 #: Words per shingle.
 WORDS = 5
 #: Bins of a signature, and bins per band. Of pairs with a similarity of 0.85, about one in
-#: 10^8 shares no band.
+#: 10^8 shares no band; with one of 0.80, about three in 10^6.
 BINS, ROWS = 256, 6
 
 #: Odd numbers that weigh the words of a shingle and the bins of a band.

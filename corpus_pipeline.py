@@ -29,8 +29,8 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves one document of each group with nearly equal text."""
-    return keep_one_of_each(docs)
+    """Leaves one document of each group with nearly equal text, which shares 80 percent of its word shingles or more."""
+    return keep_one_of_each(docs, percent=80)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,6 +63,16 @@ def test_variants_of_a_text_are_linked_through_it(spark):
     assert {(r["id"] // 1000 * 1000, r["component_id"]) for r in found.collect()} == {(0, 0), (1000, 1000)}
 
 
+def test_pipeline_drops_texts_that_share_80_percent(spark):
+    """Of made-up texts with 196 shingles, the second shares 176 of 216 with the first, the third 171 of 221."""
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"new{n}" if i % 20 == 10 and i < 20 * n else w for i, w in enumerate(base)) for n in (0, 4)]
+    texts.append(" ".join(f"other{i}" if i % 20 == 0 and 100 <= i < 200 else w for i, w in enumerate(base)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {0, 2}
+    assert near_duplicates.keep_one_of_each(docs).count() == 3
+
+
 def test_long_chain_is_one_component(spark):
     order = list(range(60))
     random.Random(4).shuffle(order)
