@@ -1,42 +1,47 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
-Every task packs the documents it reads, so no text or token crosses the network.
-Documents are gathered up to ``WINDOW`` tokens and packed by best-fit decreasing:
-longest piece first, each into the open sequence that it fills best. A segment tree
-over the remaining capacities finds that sequence in logarithmic time. A window
-holds thousands of sequences, of which only the last few stay partly empty.
+All pieces of the table are packed together by best-fit decreasing: longest piece
+first, each into the open sequence that it fills best. That depends on the lengths
+only, of which there are no more than a sequence has tokens. So the number of pieces
+of each length is all that has to come together: sequences with equal room are filled
+alike, many at a time, and the plan stays small for any number of documents.
+
+Every task numbers its pieces of each length while it tokenizes. With the numbers that
+the tasks before it used, this gives each piece its turn among those of its length, and
+the plan tells the place of that turn. No text is tokenized twice, and the result needs
+as many sequences however the documents are dealt over files and tasks.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BinaryType, IntegerType, LongType, StructField, StructType)
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from cairn.llm.tokens import SEPARATORS, SegmentMemo, load_tokenizer
 from cairn.llm.workers import kept_in_worker
-from cairn.tables import read_table
+from cairn.tables import new_location, read_table, write_and_reload
 
-#: Tokens that a task gathers before it packs them.
-WINDOW = 1 << 25
 #: Bytes of token ids in one batch handed back to Spark.
 BATCH = 1 << 24
 
 
 class CapacityTree:
-    """Open sequences by the number of tokens that they still take.
+    """Runs of open sequences by the number of tokens that each of them still takes.
 
-    A segment tree over the capacities counts open sequences below each node."""
+    A segment tree over the capacities counts the runs below each node."""
 
     def __init__(self, capacity: int):
         self.leaves = 1 << capacity.bit_length()
         self.count = [0] * (2 * self.leaves)
-        self.open: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self.open: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
 
     def _change(self, room: int, by: int) -> None:
         node = room + self.leaves
@@ -44,12 +49,12 @@ class CapacityTree:
             self.count[node] += by
             node >>= 1
 
-    def put(self, room: int, sequence: int) -> None:
-        self.open[room].append(sequence)
+    def put(self, room: int, run: tuple[int, int]) -> None:
+        self.open[room].append(run)
         self._change(room, 1)
 
-    def take(self, length: int) -> tuple[int, int] | None:
-        """Remove and return (room, sequence) of the tightest one that takes ``length`` tokens."""
+    def take(self, length: int) -> tuple[int, tuple[int, int]] | None:
+        """Remove and return (room, run) of the tightest one that takes ``length`` tokens."""
         node = length + self.leaves
         if not self.count[node]:
             while node > 1 and (node & 1 or not self.count[node + 1]):
@@ -64,20 +69,30 @@ class CapacityTree:
         return room, self.open[room].pop()
 
 
-def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[tuple[int, int]], int]:
-    """(sequence, offset) of each piece, and the number of sequences."""
-    places: list[tuple[int, int]] = [(0, 0)] * len(lengths)
-    tree, sequences = CapacityTree(capacity), 0
-    for i in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
-        found = tree.take(lengths[i])
-        if found is None:
-            found = (capacity, sequences)
-            sequences += 1
-        room, sequence = found
-        places[i] = (sequence, capacity - room)
-        if room > lengths[i]:
-            tree.put(room - lengths[i], sequence)
-    return places, sequences
+def best_fit_decreasing(counts: Iterable[tuple[int, int]], capacity: int) -> list[tuple[int, int, int, int, int]]:
+    """Places for the given (length, number of pieces), as rows (length, turn, each, sequence, offset).
+
+    From ``turn`` on, up to the next row of that length, ``each`` pieces at a time go side by
+    side into one sequence after the other, beginning with ``sequence`` at ``offset``."""
+    tree, sequences, places = CapacityTree(capacity), 0, []
+    for length, left in sorted(counts, reverse=True):
+        turn = 0
+        while left:
+            found = tree.take(length)
+            if found is None:
+                found = (capacity, (sequences, -(-left // (capacity // length))))
+                sequences += found[1][1]
+            room, (first, n) = found
+            each = min(room // length, left)
+            filled = min(n, left // each)
+            places.append((length, turn, each, first, capacity - room))
+            if room > each * length:
+                tree.put(room - each * length, (first, filled))
+            if n > filled:
+                tree.put(room, (first + filled, n - filled))
+            turn += filled * each
+            left -= filled * each
+    return places
 
 
 @kept_in_worker
@@ -98,70 +113,92 @@ def text_ids(path: str, text: str) -> bytes:
     return b"".join(map(word_ids(path).__getitem__, text.split()))
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
-                   key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Pack the token ids of every whole text, each closed by ``end_id``, into sequences.
-
-    Returns one row per piece: ``key``; ``piece``, counted from 0; ``start``, the
-    document's tokens before the piece; ``length``; ``ids``, little-endian unsigned
-    32-bit integers; ``sequence_id``; and ``offset``, the piece's place in its sequence.
-    Only documents longer than ``capacity`` are cut, into pieces of that length and a
-    rest. A NULL or empty text is its end token alone; repeated rows and NULL keys are
-    packed like others; other columns are left out; an empty table gives no rows. The
-    tokenizer must drop white space.
-    """
-    fields = [docs.schema[key], StructField("piece", IntegerType()), StructField("start", LongType()),
-              StructField("length", LongType()), StructField("ids", BinaryType()),
-              StructField("sequence_id", LongType()), StructField("offset", LongType())]
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, key: str, text: str) -> DataFrame:
+    """``key``, ``piece``, ``start``, ``length`` and ``ids`` of each piece; the ``task`` that made it; and
+    ``nth``, the number of pieces of the same length that the task made before."""
+    fields = [StructField("key", docs.schema[key].dataType), StructField("piece", IntegerType()), StructField("start", LongType()),
+              StructField("length", LongType()), StructField("ids", BinaryType()), StructField("task", IntegerType()),
+              StructField("nth", LongType())]
     end = end_id.to_bytes(4, "little")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, pieces, starts, ids = [], [], [], []
-        tokens, first = 0, TaskContext.get().partitionId() << 40
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            nonlocal first
-            places, sequences = best_fit_decreasing([len(i) // 4 for i in ids], capacity)
-            at = 0
-            while at < len(ids):
-                to, size = at, 0
-                while to < len(ids) and size < BATCH:
-                    size += len(ids[to]) + 64
-                    to += 1
-                part = slice(at, to)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[part], key_type), pa.array(pieces[part], pa.int32()), pa.array(starts[part], pa.int64()),
-                    pa.array([len(i) // 4 for i in ids[part]], pa.int64()), pa.array(ids[part], pa.binary()),
-                    pa.array([first + s for s, _ in places[part]], pa.int64()),
-                    pa.array([o for _, o in places[part]], pa.int64())], names=[f.name for f in fields])
-                at = to
-            first += sequences
-            for column in (keys, pieces, starts, ids):
-                column.clear()
-
-        key_type = None
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, made, rows, size, key_type = TaskContext.get().partitionId(), Counter(), [], 0, None
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = [key_type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[f.name for f in fields])
+
         for batch in batches:
             key_type = batch.column(0).type
             for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
                 encoded = text_ids(tokenizer_path, t.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(encoded), 4 * capacity)):
-                    keys.append(k)
-                    pieces.append(piece)
-                    starts.append(start // 4)
-                    ids.append(encoded[start:start + 4 * capacity])
-                tokens += len(encoded) // 4
-                if tokens >= window:
-                    yield from flush()
-                    tokens = 0
-        if ids:
-            yield from flush()
+                    ids = encoded[start:start + 4 * capacity]
+                    length = len(ids) // 4
+                    rows.append((k, piece, start // 4, length, ids, task, made[length]))
+                    made[length] += 1
+                    size += len(ids) + 64
+                    if size >= BATCH:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+        if rows:
+            yield batch_of(rows)
+
+    return docs.select(key, text).mapInArrow(cut, StructType(fields))
+
+
+def place_of(spark: SparkSession, length: Column, turn: Column, places: list[tuple[int, int, int, int, int]]) -> Column:
+    """A struct of ``sequence_id`` and ``offset`` for the piece of a length whose turn it is."""
+    table = spark.sparkContext.broadcast(np.array(sorted(places), np.int64).reshape(-1, 5).T)
+
+    @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
+    def place(lengths: pa.Array, turns: pa.Array) -> pa.Array:
+        of, since, each, first, offset = table.value
+        length, turn = lengths.to_numpy(zero_copy_only=False), turns.to_numpy(zero_copy_only=False)
+        row = np.searchsorted((of << 40) + since, (length << 40) + turn, side="right") - 1
+        ahead = turn - since[row]
+        return pa.StructArray.from_arrays([pa.array(first[row] + ahead // each[row]), pa.array(offset[row] + ahead % each[row] * length)],
+                                          ["sequence_id", "offset"])
+
+    return place(length, turn)
+
+
+def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset`` in place of ``task`` and ``nth``.
+
+    The pieces are stored first, as a repeated task could number them in another order. The
+    numbers used by each task are stored, too, so that Spark knows their size and sends
+    them to the pieces rather than the pieces to them."""
+    spark = pieces.sparkSession
+    pieces = write_and_reload(pieces, new_location(spark, "pieces"))
+    made = write_and_reload(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), new_location(spark, "lengths"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    used = write_and_reload(made.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("used")), new_location(spark, "used"))
+    places = best_fit_decreasing([tuple(r) for r in made.groupBy("length").agg(F.sum("n")).collect()], capacity)
+    placed = pieces.join(used, ["length", "task"]).withColumn("place", place_of(spark, F.col("length"), F.col("used") + F.col("nth"), places))
+    return placed.select(*(c for c in pieces.columns if c not in ("task", "nth")), "place.sequence_id", "place.offset")
 
-    return docs.select(key, text).mapInArrow(pack, StructType(fields))
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
+                   key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Pack the token ids of every whole text, each closed by ``end_id``, into sequences.
+
+    Returns one row per piece: ``key``; ``piece``, counted from 0; ``start``, the
+    document's tokens before the piece; ``length``; ``ids``, little-endian unsigned
+    32-bit integers; ``sequence_id``, counted from 0; and ``offset``, the piece's place in
+    its sequence. Only documents longer than ``capacity`` are cut, into pieces of that
+    length and a rest. A NULL or empty text is its end token alone; repeated rows and NULL
+    keys are packed like others; other columns are left out; an empty table gives no rows.
+    The tokenizer must drop white space.
+    """
+    placed = place_pieces(token_pieces(docs, tokenizer_path, capacity, end_id, key, text), capacity)
+    return placed.withColumnRenamed("key", key)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document stands in training sequences of 4096 tokens,
     with a checksum of its token ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return (pack_documents(read_table(spark, root, "documents"), path)
-            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"))
+    pieces = token_pieces(read_table(spark, root, "documents"), path, 4096, 1, "doc_id", "text")
+    summed = pieces.select("key", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "task", "nth")
+    return place_pieces(summed, 4096).withColumnRenamed("key", "doc_id")

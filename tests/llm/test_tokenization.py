@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from itertools import groupby
 from zlib import crc32
 
@@ -57,10 +58,51 @@ def test_tightest_sequence_is_taken():
                 rooms.remove(best)
 
 
-@pytest.mark.parametrize("window", [packing.WINDOW, 40])
-def test_pieces_fill_sequences_without_gaps(docs, folder, window):
+def fewest_by_best_fit(lengths: list[int], capacity: int) -> int:
+    """Sequences that best-fit decreasing opens when it places one piece after the other."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        room = min((r for r in rooms if r >= length), default=None)
+        if room is None:
+            room = capacity
+        else:
+            rooms.remove(room)
+        rooms.append(room - length)
+    return len(rooms)
+
+
+def test_many_pieces_at_a_time_need_no_more_sequences():
+    pick = random.Random(2)
+    for _ in range(300):
+        lengths = [pick.randint(1, pick.choice((5, 20, 50))) for _ in range(pick.randrange(1, 200))]
+        counts = Counter(lengths)
+        places = packing.best_fit_decreasing(counts.items(), 50)
+        used = set()
+        for length, n in counts.items():
+            rows = sorted(p for p in places if p[0] == length)
+            for (_, turn, each, first, offset), end in zip(rows, [*(r[1] for r in rows[1:]), n]):
+                for ahead in range(end - turn):
+                    at = offset + ahead % each * length
+                    tokens_of = {(first + ahead // each, i) for i in range(at, at + length)}
+                    assert at + length <= 50 and not used & tokens_of
+                    used |= tokens_of
+        assert len(used) == sum(lengths)
+        assert len({s for s, _ in used}) == fewest_by_best_fit(lengths, 50)
+
+
+def test_sequences_do_not_depend_on_where_documents_lie(spark, folder):
+    """Documents of 41 and 23 tokens fill sequences of 64 together, though no task reads both."""
+    rows = [(i, "a " * (40 if i < 40 else 22)) for i in range(80)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id long, text string")
+    pieces = packing.pack_documents(docs, f"{folder}/word_bpe_49k.json", capacity=64).collect()
+    assert Counter(p["length"] for p in pieces) == {41: 40, 23: 40}
+    assert len({p["sequence_id"] for p in pieces}) == 40
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_pieces_fill_sequences_without_gaps(docs, folder, tasks):
     path = f"{folder}/word_bpe_49k.json"
-    pieces = packing.pack_documents(docs, path, capacity=64, window=window).collect()
+    pieces = packing.pack_documents(docs.repartition(tasks), path, capacity=64).collect()
     for _, group in groupby(sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])), lambda p: p["sequence_id"]):
         at = 0
         for piece in group:
