@@ -7,26 +7,27 @@ context counts for as much as it has been seen, the rest is left to the shorter
 The difference of both log-likelihoods per character, against a threshold set on
 examples that the counts leave out, decides.
 
-Counts are kept in ``SLOTS`` hashed slots, so the model has the same size for any
-corpus and is sent to the executors whole.
+Counts are exact and kept in tables, so the models grow with the examples. A context of
+``ORDER`` bytes and the next one make a gram, which fits into an integer; shorter contexts
+are its last bytes. Each distinct gram is rated once, and a URL's score is the mean over its
+grams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.shingles import mix
-from cairn.tables import read_table
+from cairn.tables import new_location, read_table, write_and_reload
 
 #: (verdict, host and path) of each rule.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-#: Longest context in characters, slots of each kind's counts, and the weight of the next shorter context.
-ORDER, SLOTS, WEIGHT = 5, 1 << 18, 2.0
+#: Longest context in characters, and the weight of the next shorter context.
+ORDER, WEIGHT = 5, 2.0
+#: Ratings are summed as whole numbers of this fraction, so that their order does not matter.
+UNIT = 2.0 ** -40
 #: One in so many examples sets the threshold instead of the counts.
 CALIBRATION = 5
 #: Score bins per unit, and the largest score told apart.
@@ -56,79 +57,63 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return found
 
 
-def context_slots(urls: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of each character's contexts and of the contexts with the character, by order, and the URL it belongs to.
+def url_grams(url: Column) -> Column:
+    """Each character of a URL with the ``ORDER`` before it, as an integer with the character in its last byte.
 
     Start and end of a URL count as characters."""
-    data = [b"\0" * ORDER + u.encode() + b"\1" for u in urls]
-    flat = np.frombuffer(b"".join(data), np.uint8).astype(np.uint64)
-    lengths = np.array([len(d) for d in data])
-    owner = np.repeat(np.arange(len(urls)), lengths)
-    at = np.flatnonzero(np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER)
-    context, contexts, pairs = np.zeros(len(at), np.uint64), [], []
+
+    @F.arrow_udf("array<bigint>")
+    def grams(urls: pa.Array) -> pa.Array:
+        found = []
+        for url in urls.to_pylist():
+            data = np.frombuffer(b"\0" * ORDER + url.encode() + b"\1", np.uint8).astype(np.int64)
+            size = len(data) - ORDER
+            found.append(sum(data[i:i + size] << 8 * (ORDER - i) for i in range(ORDER + 1)))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return grams(url)
+
+
+def rate_grams(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``rating``, its log-likelihood in allowed URLs less that in blocked ones, in units of ``UNIT``.
+
+    ``counts`` has every gram to be rated with its number in ``blocked`` and ``allowed`` examples."""
+    kinds = ("blocked", "allowed")
+    rated = counts.select("gram", *(F.lit(1 / 256).alias(f"{k}_likely") for k in kinds))
     for order in range(ORDER + 1):
-        if order:
-            context = mix(context * np.uint64(257) + flat[at - order] + np.uint64(1))
-        contexts.append(mix(context + np.uint64(order)) % np.uint64(SLOTS))
-        pairs.append(mix(context + np.uint64(order + 1000) * np.uint64(1 << 20) + (flat[at] << np.uint64(40))) % np.uint64(SLOTS))
-    return np.array(contexts, np.int64), np.array(pairs, np.int64), owner[at]
-
-
-def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the counts in each slot over a task's examples: (allowed, slot, count)."""
-    counts = np.zeros((2, 2 * SLOTS), np.int64)
-    for batch in batches:
-        allowed = np.array(batch.column(0).to_pylist(), bool)
-        contexts, pairs, owner = context_slots(batch.column(1).to_pylist())
-        for kind in (0, 1):
-            own = allowed[owner] == kind
-            counts[kind] += np.bincount(np.concatenate([contexts[:, own].ravel(), pairs[:, own].ravel() + SLOTS]), minlength=2 * SLOTS)
-    for kind in (0, 1):
-        slots = np.flatnonzero(counts[kind])
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slots), bool(kind))), pa.array(slots), pa.array(counts[kind][slots])],
-                                         names=["allowed", "slot", "seen"])
-
-
-def fit_models(examples: DataFrame) -> np.ndarray:
-    """Counts of blocked and allowed examples in each slot, summed by Spark over all rows of (allowed, url)."""
-    summed = (examples.select("allowed", "url").mapInArrow(count_contexts, "allowed boolean, slot long, seen long")
-              .groupBy("allowed", "slot").agg(F.sum("seen").alias("seen")).toArrow())
-    counts = np.zeros((2, 2 * SLOTS), np.float32)
-    counts[summed["allowed"].to_numpy().astype(np.int64), summed["slot"].to_numpy()] = summed["seen"].to_numpy()
-    return counts
-
-
-def url_scores(counts: np.ndarray, urls: list[str]) -> np.ndarray:
-    """Log-likelihood per character as an allowed URL, less that as a blocked one."""
-    contexts, pairs, owner = context_slots(urls)
-    logs = []
-    for kind in (0, 1):
-        likely = np.full(len(owner), 1 / 256)
-        for context, pair in zip(contexts, pairs):
-            likely = (np.minimum(counts[kind][SLOTS + pair], counts[kind][context]) + WEIGHT * likely) / (counts[kind][context] + WEIGHT)
-        logs.append(np.log(likely))
-    return np.bincount(owner, logs[1] - logs[0], len(urls)) / np.bincount(owner, minlength=len(urls))
-
-
-def score_urls(spark: SparkSession, url: Column, counts: np.ndarray) -> Column:
-    """The score of each URL; a NULL URL is scored as an empty one."""
-    model = spark.sparkContext.broadcast(counts)
-
-    @F.arrow_udf("double")
-    def score(urls: pa.Array) -> pa.Array:
-        return pa.array(url_scores(model.value, [u or "" for u in urls.to_pylist()]))
-
-    return score(url)
+        end = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+        seen = counts.groupBy(end.alias("end")).agg(*(F.sum(k).alias(k) for k in kinds)).withColumn("context", F.shiftright("end", 8))
+        contexts = seen.groupBy("context").agg(*(F.sum(k).alias(f"{k}_context") for k in kinds))
+        seen = seen.join(F.broadcast(contexts) if order < 3 else contexts, "context").drop("context")
+        # Short ends are few and each is shared by many grams.
+        joined = rated.withColumn("end", end).join(F.broadcast(seen) if order < 2 else seen, "end")
+        rated = joined.select("gram", *(((F.col(k) + WEIGHT * F.col(f"{k}_likely")) / (F.col(f"{k}_context") + WEIGHT)).alias(f"{k}_likely") for k in kinds))
+    return rated.select("gram", F.round((F.log("allowed_likely") - F.log("blocked_likely")) / UNIT).cast("long").alias("rating"))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """``urls`` with the ``score`` of each: its log-likelihood per character as an allowed URL, less that as a blocked one.
+
+    Reads distinct rows of ``url``; ``n``, how often it occurs; ``allowed``, NULL if no rule
+    decides; and ``aside``, true for examples that the counts leave out."""
+    spark = urls.sparkSession
+    urls = write_and_reload(urls.withColumn("id", F.monotonically_increasing_id()), new_location(spark, "urls"))
+    grams = urls.select("id", "n", "allowed", "aside", F.explode(url_grams(F.col("url"))).alias("gram"))
+    count = lambda kind: F.sum(F.when((F.col("allowed") == kind) & ~F.col("aside"), F.col("n")).otherwise(0))
+    counts = write_and_reload(grams.groupBy("gram").agg(count(False).alias("blocked"), count(True).alias("allowed")), new_location(spark, "grams"))
+    ratings = write_and_reload(rate_grams(counts), new_location(spark, "ratings"))
+    scores = grams.select("id", "gram").join(ratings, "gram").groupBy("id").agg((F.sum("rating") * UNIT / F.count("*")).alias("score"))
+    return write_and_reload(urls.join(scores, "id").drop("id"), new_location(spark, "scores"))
 
 
 def fit_threshold(scored: DataFrame) -> float:
-    """The score that best parts held-out examples, given as (allowed, score); 0 if a kind is missing.
+    """The score that best parts held-out examples, given as (allowed, score, n); 0 if a kind is missing.
 
     It makes the sum of both error rates smallest; of equally good ones the middle is taken."""
     binned = F.floor(F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.col("score"))) * BINS).cast("int")
     tally = np.zeros((2, 2 * LARGEST * BINS + 1))
-    for row in scored.groupBy("allowed", binned.alias("bin")).count().collect():
-        tally[int(row["allowed"]), row["bin"] + LARGEST * BINS] = row["count"]
+    for row in scored.groupBy("allowed", binned.alias("bin")).agg(F.sum("n").alias("seen")).collect():
+        tally[int(row["allowed"]), row["bin"] + LARGEST * BINS] = row["seen"]
     if not tally.sum(axis=1).all():
         return 0.0
     shares = np.cumsum(tally / tally.sum(axis=1, keepdims=True), axis=1)
@@ -144,14 +129,13 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, key
     have an empty host and path and are scored like others. Repeated rows are judged alike
     and count as often as they occur. If no URL matches a rule of either kind, the scores
     are 0 and the URLs are allowed."""
-    spark = pages.sparkSession
     ruled = (pages.select(F.col(key), F.col(url).alias("url"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
              .withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)))
-    examples = ruled.where("match IS NOT NULL").select((F.col("match.verdict") == "allow").alias("allowed"), "url")
-    aside = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION)) == 0
-    counts = fit_models(examples.where(~aside))
-    threshold = fit_threshold(examples.where(aside).select("allowed", score_urls(spark, F.col("url"), counts).alias("score")))
-    scored = ruled.withColumn("score", score_urls(spark, F.col("url"), counts))
+    ruled = ruled.withColumn("url", F.coalesce("url", F.lit("")))
+    distinct = ruled.groupBy("url").agg(F.count("*").alias("n"), F.first(F.col("match.verdict") == "allow").alias("allowed"))
+    scores = score_urls(distinct.withColumn("aside", F.pmod(F.xxhash64("url"), F.lit(CALIBRATION)) == 0))
+    threshold = fit_threshold(scores.where("aside AND allowed IS NOT NULL"))
+    scored = ruled.join(scores.select("url", "score"), "url")
     verdict = F.coalesce("match.verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
     return scored.select(key, "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"), "score")
 

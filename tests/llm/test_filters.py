@@ -1,11 +1,13 @@
 """Quality rules, language identification and URL filter."""
 
+import random
 import re
 from collections import Counter
 from fractions import Fraction
-from math import comb
+from math import comb, log
 
 import pytest
+import xxhash
 
 from cairn.llm import language, quality, urls
 
@@ -95,3 +97,30 @@ def test_models_follow_the_examples(spark):
     pages = spark.createDataFrame(list(enumerate(rows + asked)), "page_id long, url string")
     verdicts = [r["verdict"] for r in urls.judge_urls(pages).where("page_id >= 600").orderBy("page_id").collect()]
     assert verdicts[:50].count("allow") >= 45 and verdicts[50:].count("block") >= 45
+
+
+def test_scores_equal_exact_counts(spark):
+    """Made-up URLs with more contexts than a small table of counts could tell apart."""
+    pick = random.Random(8)
+    slug = lambda: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(50))
+    rows = [f"https://{host}/{slug()}" for host in ("a.org/fr", "b.net") for _ in range(500)] + [f"https://c.example/{slug()}" for _ in range(20)]
+    seen = {"a": Counter(), "b": Counter()}
+    grams = lambda url: [(t[i - k:i], t[i]) for t in ["\0" * 5 + url + "\1"] for i in range(5, len(t)) for k in range(6)]
+    for url in rows[:1000]:
+        if int.from_bytes(xxhash.xxh64_digest(url, 42), "big", signed=True) % urls.CALIBRATION:
+            for context, char in grams(url):
+                seen[url[8]].update([(context, char), (context,)])
+
+    def score(url: str) -> float:
+        total, pairs = 0.0, grams(url)
+        for at in range(0, len(pairs), 6):
+            for kind, sign in (("a", 1), ("b", -1)):
+                likely = 1 / 256
+                for context, char in pairs[at:at + 6]:
+                    likely = (seen[kind][context, char] + urls.WEIGHT * likely) / (seen[kind][context,] + urls.WEIGHT)
+                total += sign * log(likely)
+        return total / (len(pairs) / 6)
+
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    found = urls.judge_urls(pages).where("page_id >= 1000").orderBy("page_id").collect()
+    assert [r["score"] for r in found] == pytest.approx([score(u) for u in rows[1000:]], abs=1e-6)
