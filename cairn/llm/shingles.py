@@ -29,15 +29,15 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def shingle_set(words: list[bytes]) -> np.ndarray:
-    """Sorted hashes of the distinct runs of ``WORDS`` words; of all words together if there are fewer."""
+def shingle_set(words: list[bytes], length: int = WORDS) -> np.ndarray:
+    """Sorted hashes of the distinct runs of ``length`` words; of all words together if there are fewer."""
     if not words:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(hashes) < WORDS:
+    if len(hashes) < length:
         return mix((hashes * WEIGHTS[:len(hashes)]).sum(keepdims=True) + np.uint64(len(hashes)))
-    size = len(hashes) - WORDS + 1
-    return np.unique(mix(sum(hashes[i:i + size] * WEIGHTS[i] for i in range(WORDS))))
+    size = len(hashes) - length + 1
+    return np.unique(mix(sum(hashes[i:i + size] * WEIGHTS[i] for i in range(length))))
 
 
 @kept_in_worker
