@@ -153,9 +153,10 @@ def similar_nodes(texts: DataFrame, docs: DataFrame, percent: int, words: int) -
     # A member counted once names the only text that has it.
     alone = (texts.select("node", F.explode("prefix").alias("member")).groupBy("member").agg(F.count("*").alias("n"), F.min("node").alias("node"))
              .where("n = 1").groupBy("node").agg(F.count("*").alias("alone")))
-    left = stored(texts.join(alone, "node", "left").where(F.size("prefix") - F.coalesce("alone", F.lit(0)) >= F.col("needed"))
-                  .select("node", "size", "text_id", "text_hash"), "sifted")
-    found = docs.join(left, ["text_id", "text_hash"]).dropDuplicates(["text_id", "text_hash"])
+    spare = texts.select("node", "size", "text_id", "text_hash", (F.size("prefix") - F.col("needed")).alias("spare"))
+    left = stored(spare.join(alone, "node", "left").where(F.coalesce("alone", F.lit(0)) <= F.col("spare")).drop("alone", "spare"), "sifted")
+    # How many are left grows with the corpus, so they are not sent to the texts, however few there are.
+    found = docs.join(left.hint("merge"), ["text_id", "text_hash"]).dropDuplicates(["text_id", "text_hash"])
     sets = stored(found.select("node", "text").mapInArrow(full_sets(words), "node long, members array<long>"), "sets")
     rows = sets.select("node", F.size("members").cast("long").alias("size"), F.explode("members").alias("member"))
     shared = stored(rows.groupBy("member").agg(F.count("*").alias("n")).where("n > 1"), "shared")
