@@ -218,10 +218,8 @@ def logs_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Row counts between log layers, with the drop from the previous row layer.
     Raw, parsed and typed counts come from one scan with conditional counts."""
     raw = read_table(spark, root, "game_logs", spread=True)
-    one = with_log_fields(raw, "raw_log", ["raw_log"]).select(
-        is_json_object(F.col("raw_log")).alias("_obj"), F.col("_ip_address").isNotNull().alias("_ip")).agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if("_obj").alias("parsed_rows"),
-        F.count_if("_ip").alias("typed_with_ip"))
+    one = with_log_fields(raw, "raw_log", []).agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count("_is_object").alias("parsed_rows"), F.count("_ip_address").alias("typed_with_ip"))
     layers = one.select(F.expr("stack(3, 0, 'raw_rows', raw_rows, 2, 'parsed_rows', parsed_rows, "
                                "3, 'typed_with_ip', typed_with_ip) AS (_i, layer, row_count)"))
     files = (raw.select("log_file_name").distinct()
