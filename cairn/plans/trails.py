@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.geo import METRES_PER_DEGREE, fmt8, haversine_m
+from cairn.operators.near_segments import segments_near_points
 from cairn.operators.polyline_distance import pair_distances
 from cairn.operators.sequence import with_next
+from cairn.plans.places import place_points
 from cairn.sources.files import list_files
 from cairn.tables import new_location, read_table
 
@@ -246,6 +248,27 @@ def trails_and_boundaries(points: DataFrame, feature_points: DataFrame) -> DataF
     return parts[0].unionByName(parts[1])
 
 
+def trail_segments(points: DataFrame) -> DataFrame:
+    """``(sequence_1, trail_name, lng, lat, to_lng, to_lat)`` from each point to the next one of its trail; the last one leads to itself."""
+    joined = with_next(points.select(*TRAIL_KEYS, "point_seq", "lng", "lat"), ["sequence_1"], ["point_seq"], ["lng", "lat"],
+                       chunk=_block(F.col("point_seq")), materialize=False)
+    return joined.select(*TRAIL_KEYS, "lng", "lat", F.coalesce("next_lng", "lng").alias("to_lng"), F.coalesce("next_lat", "lat").alias("to_lat"))
+
+
+def nearest_trails(places: DataFrame, points: DataFrame, max_m: float) -> DataFrame:
+    """Each place (``id``, ``name``, ``lng``, ``lat``) at most ``max_m`` metres from a trail, with the nearest one (ties: the lowest number)."""
+    near = segments_near_points(places.select("id", "name", "lng", "lat"), trail_segments(points), max_m)
+    best = F.min(F.struct("distance_m", "segment.sequence_1", "segment.trail_name")).alias("best")
+    return (near.groupBy("point.id", "point.name").agg(best)
+            .select("id", "name", "best.sequence_1", "best.trail_name", "best.distance_m"))
+
+
+def trail_segments_near_places(spark: SparkSession, root: str, max_m: float = 2000.0) -> DataFrame:
+    """Places within a distance of any trail, each with its nearest trail."""
+    places = place_points(read_table(spark, root, "places")).where("lng IS NOT NULL")
+    return nearest_trails(places, _points(spark, root), max_m)
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 
 def _psd(px: str, py: str, x1: str, y1: str, x2: str, y2: str) -> str:
@@ -328,3 +351,19 @@ d AS (
   FROM ab)
 SELECT a AS sequence_1_a, b AS sequence_1_b, min(dist) AS distance_m FROM d GROUP BY a, b
 """
+
+TRAIL_SEGMENTS_NEAR_PLACES_SQL = r"""
+WITH p AS (
+  SELECT id, name, TRY_CAST(regexp_extract(coordinates, '^\s*(?i:point)\s*\(\s*(\S+)\s+(\S+?)\s*\)\s*$', 1) AS DOUBLE) AS x,
+         TRY_CAST(regexp_extract(coordinates, '^\s*(?i:point)\s*\(\s*(\S+)\s+(\S+?)\s*\)\s*$', 2) AS DOUBLE) AS y FROM places),
+t AS (SELECT DISTINCT ON (sequence_1, sequence_2) sequence_1, trail_name, sequence_2, latitude AS lng, longitude AS lat FROM trail_points),
+s AS (SELECT *, coalesce(lead(lng) OVER w, lng) AS lng2, coalesce(lead(lat) OVER w, lat) AS lat2 FROM t
+      WINDOW w AS (PARTITION BY sequence_1 ORDER BY sequence_2)),
+c AS (SELECT p.id, p.name, s.sequence_1, s.trail_name, (s.lng - x) * 111195.08 * cos(radians(y)) AS ax, (s.lat - y) * 111195.08 AS ay,
+             (s.lng2 - s.lng) * 111195.08 * cos(radians(y)) AS dx, (s.lat2 - s.lat) * 111195.08 AS dy
+      FROM p JOIN s ON abs(s.lat - y) < 0.1 AND abs(s.lng - x) < 0.1 WHERE abs(x) <= 180 AND abs(y) <= 90),
+k AS (SELECT *, CASE WHEN dx * dx + dy * dy > 0 THEN greatest(0, least(1, -(ax * dx + ay * dy) / (dx * dx + dy * dy))) ELSE 0 END AS u FROM c),
+d AS (SELECT id, name, sequence_1, trail_name, sqrt((ax + u * dx) ^ 2 + (ay + u * dy) ^ 2) AS distance_m FROM k)
+SELECT id, name, sequence_1, trail_name, distance_m FROM d WHERE distance_m <= 2000
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY distance_m, sequence_1) = 1
+"""
