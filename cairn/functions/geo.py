@@ -29,6 +29,24 @@ def parse_wkt_point(text: Column) -> Column:
     return F.when(ok, F.struct(x.alias("lng"), y.alias("lat")))
 
 
+_NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
+_WKT_LINE = r"(?is)^\s*LINESTRING\s*\((.*)\)\s*$"
+
+
+def parse_wkt_line(text: Column) -> tuple[Column, Column]:
+    """Points and fault of WKT ``LINESTRING(x y, x y, ...)`` text, in any case and with any white space.
+
+    The points are an array of ``struct<lng double, lat double>``. The fault is NULL for a line
+    whose points all lie in [-180, 180] x [-90, 90]; otherwise it says what is wrong."""
+    pairs = F.split(F.regexp_extract(text, _WKT_LINE, 1), ",")
+    pair = rf"^\s*({_NUMBER})\s+({_NUMBER})\s*$"
+    points = F.transform(pairs, lambda p: F.struct(F.regexp_extract(p, pair, 1).try_cast("double").alias("lng"), F.regexp_extract(p, pair, 2).try_cast("double").alias("lat")))
+    fault = (F.when(text.isNull(), "no text").when(~text.rlike(_WKT_LINE), "not a closed LINESTRING")
+             .when(F.exists(pairs, lambda p: ~p.rlike(pair)), "a point is not two numbers")
+             .when(F.exists(points, lambda p: (F.abs(p["lng"]) > 180) | (F.abs(p["lat"]) > 90)), "a point is out of range"))
+    return points, fault
+
+
 def haversine_m(lng1: Column, lat1: Column, lng2: Column, lat2: Column) -> Column:
     """Great-circle distance in metres between two points."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

@@ -54,6 +54,19 @@ def with_next(df: DataFrame, keys: list[str], order: list[str], values: list[str
     return out.withColumn("has_next", F.col("_next").isNotNull()).drop(ck, "_lead", "_next_head", "_next")
 
 
+def with_number(df: DataFrame, keys: list[str], order: list[str], chunk: Column, name: str) -> DataFrame:
+    """Add ``name``: the row's position, from 1, among those of its key in ``order``.
+
+    ``chunk`` is as for :func:`with_next`: rows are numbered within chunks, and each chunk
+    starts after the rows of the earlier ones."""
+    base = df.withColumn("_chunk", chunk)
+    counts = base.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order)) + F.col("_before")
+    return base.join(offsets, [*keys, "_chunk"]).withColumn(name, number.cast("bigint")).drop("_chunk", "_before")
+
+
 def global_row_number(df: DataFrame, order: list[Column], bucket: Column, name: str = "row_number") -> DataFrame:
     """Add ``name`` = 1-based position of each row in the total order ``order``.
 

@@ -6,8 +6,6 @@ table writes a new folder (Parquet files are never changed in place)."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -144,34 +142,60 @@ def load_log_files(spark: SparkSession, folder: str, typed: str, rejected: str,
     return spark.read.parquet(typed).select(*TYPED_COLUMNS)
 
 
+def loads_so_far(spark: SparkSession, loaded: str) -> tuple[int, int]:
+    """Numbers of the first load since the table was last emptied and of the next one, from the list of loaded files."""
+    if not path_exists(spark, loaded):
+        return 0, 0
+    first, last = spark.read.parquet(loaded).agg(F.min("load"), F.max("load")).first()
+    return (0, 0) if last is None else (first, last + 1)
+
+
+def stream_progress(spark: SparkSession, loaded: str, checkpoints: str) -> str:
+    """Checkpoint folder for a stream over the table whose loaded files are listed at ``loaded``.
+
+    It is a new one after the table was emptied and reloaded, so the stream starts anew."""
+    return f"{checkpoints}/since-load-{loads_so_far(spark, loaded)[0]}"
+
+
 def load_new_log_files(spark: SparkSession, folder: str, typed: str, rejected: str, loaded: str) -> DataFrame:
     """Incremental load: only files whose name is not in the loaded-file list at
     ``loaded`` are read; their names are then added to it (rejected ones too, so each
-    is reported once per first sight). A run with no new files adds nothing."""
-    listing = list_files(spark, folder).select(F.col("relative_path").alias("log_file_name"))
-    new = listing
+    is reported once per first sight). A run with no new files adds nothing.
+
+    Each load has a number and writes to a folder of its own. One that stopped before its
+    files were listed has its number taken by the next, which writes over what it left."""
+    new = list_files(spark, folder).select(F.col("relative_path").alias("log_file_name"))
     if path_exists(spark, loaded):
-        new = listing.join(spark.read.parquet(loaded), "log_file_name", "left_anti")
+        new = new.join(spark.read.parquet(loaded), "log_file_name", "left_anti")
+    # Spark's reader takes the paths to read from the driver, which lists them all anyway.
     names = [r[0] for r in new.collect()]
     if names:
-        base = folder.rstrip("/")
-        load_log_files(spark, folder, typed, rejected, [f"{base}/{n}" for n in names])
-        spark.createDataFrame([(n, dt.datetime.now(dt.timezone.utc)) for n in names],
-                              "log_file_name string, loaded_at timestamp").write.mode("append").parquet(loaded)
+        load = loads_so_far(spark, loaded)[1]
+        rows, bad = parse_log_files(read_log_files(spark, folder, [f"{folder.rstrip('/')}/{n}" for n in names]))
+        rows.write.mode("overwrite").parquet(f"{typed}/load={load}")
+        bad.write.mode("overwrite").parquet(f"{rejected}/load={load}")
+        listed = spark.createDataFrame([(n,) for n in names], "log_file_name string")
+        _list_loaded(listed, load).write.mode("append").parquet(loaded)
     return spark.read.parquet(typed).select(*TYPED_COLUMNS)
 
 
+def _list_loaded(names: DataFrame, load: int) -> DataFrame:
+    return names.select("log_file_name", F.current_timestamp().alias("loaded_at"), F.lit(load).cast("bigint").alias("load"))
+
+
 def truncate_and_reload(spark: SparkSession, folder: str, typed: str, rejected: str,
                         loaded: str | None = None) -> DataFrame:
     """Empty the typed table and load every file again, forgetting earlier loads: the
     table is rewritten from the files alone, so no earlier row survives. The list of
-    loaded files at ``loaded``, if given, is rewritten to match, so the next incremental
-    load starts from here. A stream over the table starts anew with a new checkpoint."""
+    loaded files at ``loaded``, if given, is rewritten to match once the rows are there, so the
+    next incremental load goes on from here, and :func:`stream_progress` gives streams over
+    the table a new checkpoint. If the reload is interrupted, it has to be run again."""
+    load = loads_so_far(spark, loaded)[1] if loaded else 0
+    files = read_log_files(spark, folder)
+    rows, bad = parse_log_files(files)
+    for table, path in ((rows, typed), (bad, rejected)):
+        table.withColumn("load", F.lit(load)).write.mode("overwrite").partitionBy("load").parquet(path)
     if loaded:
-        names = list_files(spark, folder).select(F.col("relative_path").alias("log_file_name"),
-                                                 F.current_timestamp().alias("loaded_at"))
-        names.write.mode("overwrite").parquet(loaded)
-    rows, bad = parse_log_files(read_log_files(spark, folder))
-    rows.write.mode("overwrite").parquet(typed)
-    bad.write.mode("overwrite").parquet(rejected)
+        names = list_files(spark, folder).select(F.col("relative_path").alias("log_file_name"))
+        _list_loaded(names, load).write.mode("overwrite").parquet(loaded)
     return spark.read.parquet(typed).select(*TYPED_COLUMNS)

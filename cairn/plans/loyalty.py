@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.changes import apply_changes
+from cairn.operators.changes import TRACKED, apply_changes
+from cairn.operators.sequence import with_next, with_number
 from cairn.tables import new_location, read_table, write_and_reload
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1)
@@ -78,6 +79,32 @@ def loyalty_snapshot(spark: SparkSession, root: str, as_of: dt.datetime = DEFAUL
     return write_and_reload(members_as_of(base, changes, as_of), out or new_location(spark, "members_snapshot"))
 
 
+def member_periods(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Longest spans of time in which a member was present with the same profile.
+
+    Changes of one moment take effect together, so only the last of them counts. Every member
+    starts with the state before all changes, present or not, and a span begins wherever a
+    state differs from the one before it."""
+    present = lambda c: F.struct(F.lit(True).alias("present"), *[F.col(t) for t in TRACKED])
+    last = F.max(F.struct("change_id", "op", *TRACKED)).alias("c")
+    moments = changes.groupBy("customer_id", F.col("changed_at").alias("at")).agg(last).select("customer_id", "at", "c.*")
+    moments = moments.select("customer_id", "at", F.when(F.col("op") != "D", present("c")).alias("state"))
+    first = (changes.select("customer_id").distinct().join(base.select("customer_id", present("b").alias("state")), "customer_id", "full")
+             .select("customer_id", F.lit(None).cast("timestamp_ntz").alias("at"), "state"))
+    order = dict(keys=["customer_id"], order=["at"], chunk=F.coalesce(F.to_date("at"), F.lit("0001-01-01").cast("date")))
+    states = with_next(first.unionByName(moments), values=["at", "state"], **order)
+    begun = states.where(F.col("has_next") & ~F.col("state").eqNullSafe(F.col("next_state"))).select(
+        "customer_id", F.col("next_at").alias("at"), F.col("next_state").alias("state"))
+    spans = with_next(states.where("at IS NULL").select("customer_id", "at", "state").unionByName(begun), values=["at"], **order)
+    return (with_number(spans.where("state IS NOT NULL"), name="period_no", **order)
+            .select("customer_id", "period_no", F.col("at").alias("valid_from"), F.col("next_at").alias("valid_to"), *[f"state.{t}" for t in TRACKED]))
+
+
+def loyalty_member_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Profile history of every member as validity periods, for joining facts to the profile of their time."""
+    return member_periods(*_inputs(spark, root))
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 
 _STATE_SQL = """
@@ -106,3 +133,15 @@ LOYALTY_SNAPSHOT_SQL = LOYALTY_AS_OF_SQL
 LOYALTY_BEFORE_CHANGE_SQL = _STATE_SQL.format(cond="""
   (changed_at, change_id) < (SELECT (changed_at, change_id) FROM loyalty_changes WHERE change_id =
      (SELECT min(change_id) FROM loyalty_changes WHERE changed_at >= TIMESTAMP '2024-07-01 00:00:00') LIMIT 1)""")
+
+LOYALTY_MEMBER_PERIODS_SQL = """
+WITH c AS (SELECT * FROM loyalty_changes QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY change_id DESC) = 1),
+s AS (SELECT customer_id, CAST(NULL AS TIMESTAMP) AS since, row(first_name, last_name, city, country, e_mail, phone_number, favourite_brand) AS p FROM customer_loyalty
+      UNION ALL SELECT DISTINCT customer_id, NULL, NULL FROM c WHERE customer_id NOT IN (SELECT customer_id FROM customer_loyalty)
+      UNION ALL SELECT customer_id, changed_at, CASE WHEN op <> 'D' THEN row(first_name, last_name, city, country, e_mail, phone_number, favourite_brand) END FROM c),
+b AS (SELECT * FROM s QUALIFY since IS NULL OR p::VARCHAR IS DISTINCT FROM (lag(p) OVER (PARTITION BY customer_id ORDER BY since NULLS FIRST))::VARCHAR),
+e AS (SELECT *, lead(since) OVER (PARTITION BY customer_id ORDER BY since NULLS FIRST) AS valid_to FROM b)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY since NULLS FIRST) AS period_no, since AS valid_from, valid_to,
+       p[1] AS first_name, p[2] AS last_name, p[3] AS city, p[4] AS country, p[5] AS e_mail, p[6] AS phone_number, p[7] AS favourite_brand
+FROM e WHERE p IS NOT NULL
+"""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.geo import METRES_PER_DEGREE, fmt8, haversine_m
+from cairn.functions.geo import METRES_PER_DEGREE, fmt8, haversine_m, parse_wkt_line
 from cairn.operators.near_segments import segments_near_points
 from cairn.operators.polyline_distance import pair_distances
 from cairn.operators.sequence import with_next
@@ -269,6 +269,20 @@ def trail_segments_near_places(spark: SparkSession, root: str, max_m: float = 20
     return nearest_trails(places, _points(spark, root), max_m)
 
 
+def load_wkt_lines(lines: DataFrame, target: str, rejected: str) -> DataFrame:
+    """Load trails delivered as WKT lines (``sequence_1``, ``text``) into the point table at ``target``, one row per point.
+
+    A malformed line is set aside whole: it goes to the table at ``rejected`` with its text and the reason."""
+    spark = lines.sparkSession
+    points, fault = parse_wkt_line(F.col("text"))
+    # The fault is settled in a projection of its own, before any line is taken apart.
+    judged = lines.select("sequence_1", "text", fault.alias("reason"))
+    judged.where("reason IS NOT NULL").write.mode("append").parquet(rejected)
+    good = judged.where("reason IS NULL").select("sequence_1", F.posexplode(points).alias("place", "point"))
+    good.select("sequence_1", (F.col("place") + 1).cast("bigint").alias("point_seq"), "point.lng", "point.lat").write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 
 def _psd(px: str, py: str, x1: str, y1: str, x2: str, y2: str) -> str:
