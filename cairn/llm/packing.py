@@ -15,8 +15,10 @@ as many sequences however the documents are dealt over files and tasks.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from cairn.llm.tokens import SEPARATORS, SegmentMemo, load_tokenizer
-from cairn.llm.workers import kept_in_worker
+from cairn.llm.tokens import load_tokenizer
+from cairn.llm.workers import free_worker, kept_in_worker
 from cairn.tables import new_location, read_table, write_and_reload
 
 #: Bytes of token ids in one batch handed back to Spark.
 BATCH = 1 << 24
+#: Stops and commas between an ASCII letter or digit and white space or the end.
+STOPS = re.compile(rb"(?<=[a-z0-9])([.,]+)(?![^ \t\r\n])")
+#: Bytes of texts whose words are looked up together, and words that come together before old ones are forgotten.
+TOGETHER, REMEMBERED = 1 << 22, 1 << 19
 
 
 class CapacityTree:
@@ -95,22 +101,56 @@ def best_fit_decreasing(counts: Iterable[tuple[int, int]], capacity: int) -> lis
     return places
 
 
-@kept_in_worker
-def word_ids(path: str) -> SegmentMemo:
-    """Token ids of single words as little-endian unsigned 32-bit integers."""
-    tokenizer = load_tokenizer(path)
-    return SegmentMemo(lambda word: encode_ids(tokenizer, word))
+def words_of(text: bytes) -> list[bytes]:
+    """Words of a UTF-8 text with A-Z in lower case, and the stops and commas at their ends, which are tokens of their own."""
+    return STOPS.sub(rb" \1", text.lower()).split()
 
 
-def encode_ids(tokenizer, text: str) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids)
+class WordIds:
+    """Token ids of words as little-endian unsigned 32-bit integers, each word encoded once while it is remembered.
 
+    When ``REMEMBERED`` words have come together, they become the older half; what is not
+    used again until the next such change is forgotten."""
 
-def text_ids(path: str, text: str) -> bytes:
-    """Token ids of a text by a tokenizer that drops white space, encoded word by word."""
-    if SEPARATORS.search(text):
-        return encode_ids(load_tokenizer(path), text)
-    return b"".join(map(word_ids(path).__getitem__, text.split()))
+    def __init__(self, path: str):
+        self.tokenizer, self.known, self.older = load_tokenizer(path), {}, {}
+
+    def encode_words(self, words: list[bytes]) -> None:
+        """Encode all ``words`` in one call and tell their ids apart by where they stand in the text."""
+        text = b" ".join(words).decode()
+        encoded = self.tokenizer.encode(text, add_special_tokens=False)
+        lengths = map(len, text.split(" "))
+        ends = np.cumsum(np.fromiter(lengths, np.int64, len(words)) + 1)
+        starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(encoded))
+        cuts = (4 * np.searchsorted(starts, ends)).tolist()
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        words = [words_of(text) for text in texts]
+        if len(self.known) >= REMEMBERED:
+            self.known, self.older = {}, self.known
+        new = set().union(*words) - self.known.keys()
+        remembered = new & self.older.keys()
+        self.known.update(zip(remembered, map(self.older.__getitem__, remembered)))
+        if len(new) > len(remembered):
+            self.encode_words(list(new - remembered))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+
+word_ids = kept_in_worker(WordIds)
+
+
+def text_ids(path: str, texts: Iterable[bytes | None]) -> Iterator[bytes]:
+    """Token ids of UTF-8 texts by a tokenizer that drops white space, encoded word by word, some texts at a time."""
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(text or b"")
+        size += len(waiting[-1])
+        if size >= TOGETHER:
+            yield from word_ids(path).encode(waiting)
+            waiting, size = [], 0
+    yield from word_ids(path).encode(waiting)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, key: str, text: str) -> DataFrame:
@@ -130,8 +170,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
         for batch in batches:
             key_type = batch.column(0).type
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
-                encoded = text_ids(tokenizer_path, t.as_py() or "") + end
+            texts = (t.as_py() for t in batch.column(1).cast(pa.binary()))
+            for k, encoded in zip(batch.column(0).to_pylist(), text_ids(tokenizer_path, texts)):
+                encoded += end
                 for piece, start in enumerate(range(0, len(encoded), 4 * capacity)):
                     ids = encoded[start:start + 4 * capacity]
                     length = len(ids) // 4
@@ -153,6 +194,7 @@ def place_of(spark: SparkSession, length: Column, turn: Column, places: list[tup
 
     @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
     def place(lengths: pa.Array, turns: pa.Array) -> pa.Array:
+        free_worker()
         of, since, each, first, offset = table.value
         length, turn = lengths.to_numpy(zero_copy_only=False), turns.to_numpy(zero_copy_only=False)
         row = np.searchsorted((of << 40) + since, (length << 40) + turn, side="right") - 1

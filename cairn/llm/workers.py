@@ -23,3 +23,8 @@ def kept_in_worker(build: Callable) -> Callable:
         return _kept[key]
 
     return get
+
+
+def free_worker() -> None:
+    """Give up all that this worker has kept, where the next work needs the room more."""
+    _kept.clear()
