@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,13 @@ class WordIds:
 
     def __init__(self, path: str):
         self.tokenizer, self.known, self.older = load_tokenizer(path), {}, {}
+        self.split_letters = self.tokenizer.model.tokenize
+
+    def encode_letters(self, words: Iterable[bytes]) -> None:
+        """Encode words of ASCII letters alone, which only the tokenizer's last step can change."""
+        for word in words:
+            ids = [token.id for token in self.split_letters(word.decode())]
+            self.known[word] = pack(f"<{len(ids)}I", *ids)
 
     def encode_words(self, words: list[bytes]) -> None:
         """Encode all ``words`` in one call and tell their ids apart by where they stand in the text."""
@@ -133,8 +141,10 @@ class WordIds:
         new = set().union(*words) - self.known.keys()
         remembered = new & self.older.keys()
         self.known.update(zip(remembered, map(self.older.__getitem__, remembered)))
-        if len(new) > len(remembered):
-            self.encode_words(list(new - remembered))
+        new -= remembered
+        self.encode_letters(filter(bytes.isalpha, new))
+        if others := [word for word in new if not word.isalpha()]:
+            self.encode_words(others)
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
@@ -142,7 +152,7 @@ word_ids = kept_in_worker(WordIds)
 
 
 def text_ids(path: str, texts: Iterable[bytes | None]) -> Iterator[bytes]:
-    """Token ids of UTF-8 texts by a tokenizer that drops white space, encoded word by word, some texts at a time."""
+    """Token ids of UTF-8 texts encoded word by word, some texts at a time."""
     waiting, size = [], 0
     for text in texts:
         waiting.append(text or b"")
@@ -231,7 +241,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     its sequence. Only documents longer than ``capacity`` are cut, into pieces of that
     length and a rest. A NULL or empty text is its end token alone; repeated rows and NULL
     keys are packed like others; other columns are left out; an empty table gives no rows.
-    The tokenizer must drop white space.
+    The tokenizer must ignore case, drop white space and keep runs of letters together.
     """
     placed = place_pieces(token_pieces(docs, tokenizer_path, capacity, end_id, key, text), capacity)
     return placed.withColumnRenamed("key", key)
