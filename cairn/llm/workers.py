@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from functools import wraps
 
+import pyarrow as pa
+
 _kept: dict = {}
 
 
@@ -18,7 +21,7 @@ def kept_in_worker(build: Callable) -> Callable:
     def get(*args):
         key = (build.__module__, build.__name__, *args)
         if key not in _kept:
-            _kept.clear()
+            free_worker()
             _kept[key] = build(*args)
         return _kept[key]
 
@@ -26,5 +29,12 @@ def kept_in_worker(build: Callable) -> Callable:
 
 
 def free_worker() -> None:
-    """Give up all that this worker has kept, where the next work needs the room more."""
-    _kept.clear()
+    """Give up all that this worker has kept, where the next work needs the room more.
+
+    Allocators hold on to what is freed, so they are asked to return it to the system, too."""
+    if _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
