@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from cairn.llm import language, quality, urls
+from cairn.tables import write_and_reload
 
 # Texts made up for the tests.
 TEXTS = [None, "", " \n\t", "one", "a b a b a b a", "x y z\nx y z\n\n x y z", "#tag *&| <b> 50% $", "é\xa0è ü\x0bw\fv\r\nu",
@@ -77,6 +78,20 @@ def test_held_out_documents_are_recognised(spark, data_root):
     assert held.where("lang = lang_pred").count() >= 0.97 * held.count() > 0
 
 
+def test_grams_of_urls_are_not_broadcast(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, path):
+        plans[path.rsplit("/")[-1].rsplit("-")[0]] = df._jdf.queryExecution().executedPlan().toString()
+        return write_and_reload(df, path)
+
+    monkeypatch.setattr(urls, "write_and_reload", noted)
+    # URLs made up for the test. Their file is small, their grams are many.
+    pages = spark.range(300).selectExpr("id AS page_id", "concat('http://made-up.', if(id % 2 = 0, 'net/', 'org/fr/'), id) AS url")
+    assert urls.judge_urls(pages).count() == 300
+    assert "SortMergeJoin" in plans["scores"] and "Broadcast" not in plans["scores"]
+
+
 def test_rules_and_parts_of_urls(spark):
     cases = {"http://Example.NET/en/1?q": ("example.net", "/en/1", "example.net/en/", "allow"),
              "x://a.example.net/de/#f": ("a.example.net", "/de/", "net/", "block"),
