@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairn.functions.documents import is_json_object, with_log_fields
 from cairn.plans import checks, loading
 from cairn.plans.logs import ENHANCED_COLUMNS
+from cairn.sources import files as sources_files
 from cairn.sources.logfiles import parse_log_files
 from cairn.streaming import logs as stream_logs
 
@@ -41,6 +42,27 @@ def write_log(folder, name, *logins):
     (folder / name).write_text(json.dumps(events))
 
 
+def test_large_folders_load_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sources_files, "FILES_AT_ONCE", 3)
+    days = [tmp_path / "files" / "feed" / name for name in ("01", "02[a]", "03", "03/late", "_hidden")]
+    for number, day in enumerate(days):
+        day.mkdir(parents=True)
+        for name in ("a.json", "b.json"):
+            write_log(day, name, ("ann", number + 1))
+    folder, typed, rejected, loaded, again = (str(tmp_path / n) for n in ("files", "typed", "rejected", "loaded", "again"))
+    batches = list(sources_files.file_batches(spark, folder))
+    assert len(batches) >= 3 and max(spark.read.text(batch, recursiveFileLookup=True).count() for batch in batches) <= 4
+    names = sorted(f"feed/{day}/{name}" for day in ("01", "02[a]", "03", "03/late") for name in ("a.json", "b.json"))
+    found = lambda rows: sorted(r["log_file_name"] for r in rows.collect())
+    assert found(loading.load_log_files(spark, folder, again, rejected)) == names
+    assert found(loading.load_new_log_files(spark, folder, typed, rejected, loaded)) == names
+    write_log(days[1], "c.json", ("bob", 1))
+    names = sorted([*names, "feed/02[a]/c.json"])
+    assert found(loading.load_new_log_files(spark, folder, typed, rejected, loaded)) == names
+    assert found(loading.truncate_and_reload(spark, folder, typed, rejected, loaded)) == names
+    assert found(loading.load_new_log_files(spark, folder, typed, rejected, loaded)) == names
+
+
 def test_an_interrupted_load_is_written_over(spark, tmp_path):
     folder, typed, rejected, loaded = (tmp_path / n for n in ("files", "typed", "rejected", "loaded"))
     load = lambda: loading.load_new_log_files(spark, str(folder), str(typed), str(rejected), str(loaded))
