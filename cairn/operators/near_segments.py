@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cairn.functions.geo import METRES_PER_DEGREE
 
 #: Smallest height of a band in metres, and length of a segment's pieces in bands.
-LEAST_BAND_M, PIECE_BANDS = 1000.0, 4
+LEAST_BAND_M, PIECE_BANDS = 100.0, 4
 
 
 def short_way(degrees: Column) -> Column:

@@ -13,6 +13,8 @@ blocks concatenated in order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +24,12 @@ from cairn.operators.polyline_distance import pair_distances
 from cairn.operators.sequence import with_next
 from cairn.plans.places import place_points
 from cairn.sources.files import list_files
-from cairn.tables import new_location, read_table
+from cairn.tables import new_location, read_table, write_and_reload
 
 BLOCK = 4096
 TRAIL_KEYS = ["sequence_1", "trail_name"]
+#: Shares of the distance asked for, within which nearest trails are looked for one after the other.
+SEARCH_STEPS = (1 / 16, 1 / 4, 1)
 
 
 def trail_points(raw: DataFrame) -> DataFrame:
@@ -256,11 +260,23 @@ def trail_segments(points: DataFrame) -> DataFrame:
 
 
 def nearest_trails(places: DataFrame, points: DataFrame, max_m: float) -> DataFrame:
-    """Each place (``id``, ``name``, ``lng``, ``lat``) at most ``max_m`` metres from a trail, with the nearest one (ties: the lowest number)."""
-    near = segments_near_points(places.select("id", "name", "lng", "lat"), trail_segments(points), max_m)
-    best = F.min(F.struct("distance_m", "segment.sequence_1", "segment.trail_name")).alias("best")
-    return (near.groupBy("point.id", "point.name").agg(best)
-            .select("id", "name", "best.sequence_1", "best.trail_name", "best.distance_m"))
+    """Each place (``id``, ``name``, ``lng``, ``lat``) at most ``max_m`` metres from a trail, with the nearest one (ties: the lowest number).
+
+    The search widens in steps. Whoever has a trail within a step has its nearest one there, so
+    only places with few trails around are compared with all that lie within ``max_m``."""
+    spark, line = places.sparkSession, ["lng", "lat", "to_lng", "to_lat"]
+    # Of trails that share a segment, the lowest number is the nearest.
+    segments = trail_segments(points).groupBy(*line).agg(F.min(F.struct(*TRAIL_KEYS)).alias("trail")).select(*line, "trail.*")
+    segments = write_and_reload(segments, new_location(spark, "trail_segments"))
+    left, found = places.select("id", "name", "lng", "lat"), []
+    for step in SEARCH_STEPS:
+        near = segments_near_points(left, segments, max_m * step)
+        best = F.min(F.struct("distance_m", "segment.sequence_1", "segment.trail_name")).alias("best")
+        near = near.groupBy("point.id", "point.name").agg(best).select("id", "name", "best.sequence_1", "best.trail_name", "best.distance_m")
+        found.append(write_and_reload(near, new_location(spark, "nearest_trails")))
+        settled = found[-1].select(F.col("id").alias("_id"), F.col("name").alias("_name"))
+        left = left.join(settled, F.col("id").eqNullSafe(F.col("_id")) & F.col("name").eqNullSafe(F.col("_name")), "left_anti")
+    return reduce(DataFrame.unionByName, found)
 
 
 def trail_segments_near_places(spark: SparkSession, root: str, max_m: float = 2000.0) -> DataFrame:

@@ -52,6 +52,23 @@ def test_nearest_trails(spark, lng, lat, spread, max_m):
     assert all(abs(got[i][0] - expected[i][0]) < 1e-3 and got[i][1] == expected[i][1] for i in got)
 
 
+def test_places_amid_many_trails_meet_only_close_ones(spark, monkeypatch):
+    met, plain = [], trails.segments_near_points
+
+    def counted(places, segments, reach):
+        near = plain(places, segments, reach)
+        met.append(near.count())
+        return near
+
+    monkeypatch.setattr(trails, "segments_near_points", counted)
+    # Trails of one point each on a grid of 100 m, made up for the test, every one there twice.
+    points = spark.range(800).selectExpr("id AS sequence_1", "'t' AS trail_name", "0L AS point_seq", "id % 20 / 1111.95 AS lng", "id div 20 % 20 / 1111.95 AS lat")
+    places = spark.range(100).selectExpr("id", "'p' AS name", "id % 10 / 555.975 AS lng", "id div 10 / 555.975 AS lat")
+    found = trails.nearest_trails(places, points, 2000.0).collect()
+    assert {r["id"]: r["sequence_1"] for r in found} == {i: i % 10 * 2 + i // 10 * 40 for i in range(100)}
+    assert sum(met) < 100 * 12
+
+
 def test_wkt_lines(spark):
     good = {"LINESTRING(1 2, 3 4)": 2, "\n linestring ( -1.5 2e1 ,\t.5 -3. ) ": 2, "LineString(180 90)": 1}
     bad = [None, "", "LINESTRING(1 2, 3 4", "LINESTRING()", "LINESTRING(1 2,)", "LINESTRING(1 2 3)", "LINESTRING(1, 2)", "LINESTRING(1 NaN)", "POINT(1 2)",
