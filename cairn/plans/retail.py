@@ -4,8 +4,8 @@ metrics, retention, statistics, order keys and the drink-order queue.
 Join plan for the star: the two facts (``order_detail``, ``order_header``) are
 joined on ``order_id`` with a shuffle; the fixed dimensions (``truck``, ``menu``,
 ``franchise``, ``locations``) are small, so Spark's size check broadcasts them;
-``customer_loyalty`` grows, so it is joined last with a left join whose strategy
-Spark picks from its size. Reports aggregate before any join they can.
+``customer_loyalty`` grows, so it is joined to the headers, before the lines, with a left
+join whose strategy Spark picks from its size. Reports aggregate before any join they can.
 """
 
 from __future__ import annotations
@@ -22,15 +22,20 @@ from cairn.operators.sequence import global_row_number, with_quantile_bucket
 from cairn.tables import new_location, path_exists, read_table, write_and_reload
 
 
-def _star_core(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines inner-joined to header, truck, menu, franchise and location."""
+def _star(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines inner-joined to header, truck, menu, franchise and location, and left-joined to the member.
+
+    Members are joined to the headers, which are fewer and narrower than the lines with
+    all that belongs to them; lines are dealt out once."""
     od = read_table(spark, root, "order_detail").alias("od")
     oh = read_table(spark, root, "order_header").alias("oh")
     t = read_table(spark, root, "truck").alias("t")
     m = read_table(spark, root, "menu").alias("m")
     f = read_table(spark, root, "franchise").alias("f")
     loc = read_table(spark, root, "locations").alias("loc")
-    return (od.join(oh, F.col("od.order_id") == F.col("oh.order_id"))
+    cl = read_table(spark, root, "customer_loyalty").alias("cl")
+    headers = oh.join(cl, F.col("oh.customer_id") == F.col("cl.customer_id"), "left")
+    return (od.join(headers, F.col("od.order_id") == F.col("oh.order_id"))
             .join(t, F.col("oh.truck_id") == F.col("t.truck_id"))
             .join(m, F.col("od.menu_item_id") == F.col("m.menu_item_id"))
             .join(f, F.col("t.franchise_id") == F.col("f.franchise_id"))
@@ -45,9 +50,7 @@ def orders_wide(spark: SparkSession, root: str, view: str = "orders_wide") -> Da
 
 
 def _wide_lines(spark: SparkSession, root: str) -> DataFrame:
-    cl = read_table(spark, root, "customer_loyalty").alias("cl")
-    j = _star_core(spark, root).join(cl, F.col("oh.customer_id") == F.col("cl.customer_id"), "left")
-    return j.select(
+    return _star(spark, root).select(
         F.to_date("oh.order_ts").alias("date"), F.col("oh.order_id"), F.col("oh.truck_id"), F.col("oh.order_ts"),
         F.col("od.order_detail_id"), F.col("od.line_number"), F.col("m.truck_brand_name"), F.col("m.menu_type"),
         F.col("t.primary_city"), F.col("t.region"), F.col("t.country"), F.col("t.franchise_flag"),

@@ -73,6 +73,12 @@ def test_retention_writes_all_columns_and_wide_orders_are_a_view(spark, data_roo
     assert retail.orders_wide(spark, root).count() == spark.sql("SELECT count(*) FROM orders_wide").first()[0]
 
 
+def test_members_join_orders_before_their_lines(spark, data_root):
+    plan = retail.orders_wide(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 6 and "LeftOuter" in joins[-1]
+
+
 def test_clock_text_ignores_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
