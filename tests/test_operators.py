@@ -17,7 +17,7 @@ from cairn.functions.network import ipv4_to_int
 from cairn.operators.changes import TRACKED, apply_changes, apply_last, last_changes
 from cairn.operators.merge import insert_new, merge_insert
 from cairn.operators.polyline_distance import pair_distances
-from cairn.operators.range_join import interval_join
+from cairn.operators.range_join import explode_into_cells, explode_intervals, interval_join
 from cairn.operators.sequence import global_row_number, with_next
 from cairn.plans.text import apply_text_model
 from cairn.sources.delimited import validate
@@ -45,6 +45,16 @@ def test_interval_join_equals_between_join_and_plans_no_nested_loop(spark):
     assert sorted(fast.collect()) == sorted(naive.collect())
 
 
+def test_interval_join_compares_a_point_with_few_ranges_of_a_dense_block(spark):
+    # Made-up ranges: 8,192 neighbours share one block, next to a wide one over many blocks.
+    ranges = spark.range(8192).selectExpr("id * 8 AS lo", "id * 8 + 6 AS hi").union(spark.sql("SELECT 65536L, 9999999L"))
+    found = interval_join(spark.range(65_000, 66_000), "id", ranges, "lo", "hi")
+    assert sorted(r["id"] for r in found.collect()) == [i for i in range(65_000, 66_000) if i >= 65_536 or i % 8 != 7]
+    cells = explode_into_cells(explode_intervals(ranges, "lo", "hi", 16), "lo", "hi", 16)
+    assert cells.groupBy("_range_cell").count().agg(F.max("count")).first()[0] == 1
+    assert cells.count() < 2 * 8192
+
+
 def _lead_reference(pdf):
     pdf = pdf.sort_values(["k", "t"])
     pdf["nv"] = pdf.groupby("k")["v"].shift(-1)
