@@ -34,8 +34,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts long passages out that occur more than once."""
-    return without_repeats(docs)
+    """Cuts passages out that occur more than once and have about fifty words or more."""
+    return without_repeats(docs, length=PASSAGE_BYTES)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,6 +43,9 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+#: Bytes of the shortest repeated passage to cut: about fifty words of six bytes, spaces included.
+PASSAGE_BYTES = 300
+
 STAGES = [
     ("quality rules", quality_rules),
     ("language identification", language_id),

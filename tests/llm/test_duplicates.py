@@ -106,6 +106,18 @@ def test_runs_of_starts_go_on_across_blocks(monkeypatch):
         assert list(repeats.anchored_starts(data)) == [(anchor, starts[0], starts[-1]) for anchor, starts in runs]
 
 
+def test_pipeline_cuts_repeated_passages_of_fifty_odd_words(spark):
+    # Made-up words; a passage of 55 words, under 400 bytes, stands in every other text, and one of 30 words in all.
+    rnd = np.random.default_rng(11)
+    words = lambda n: " ".join(rnd.integers(97, 123, 6, np.uint8).tobytes().decode() for _ in range(n))
+    passage, short = words(55), words(30)
+    own = [(words(80), words(80)) for _ in range(6)]
+    rows = [(i, f"{a}|{passage if i % 2 else ''}|{b} {short}") for i, (a, b) in enumerate(own)]
+    cut = corpus_pipeline.passage_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == {
+        i: f"{a}{b} {short}" if i % 2 else f"{a}||{b} {short}" for i, (a, b) in enumerate(own)}
+
+
 def test_long_text_without_repeats_stays_whole(spark):
     text = np.random.default_rng(7).integers(97, 123, 2 * repeats.BLOCK + 5000, np.uint8).tobytes().decode()
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
