@@ -1,8 +1,12 @@
 """Streaming jobs on small files built here: a continuous trigger, a restart, and a
 file delivered twice."""
 
+import time
+
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cairn.sources import files
+from cairn.streaming import logs
 from cairn.streaming.files import ingest_csv, read_table
 
 SCHEMA = StructType([StructField("id", LongType()), StructField("name", StringType())])
@@ -20,3 +24,41 @@ def test_csv_stream_runs_continuously_and_resumes(spark, tmp_path):
     (src / "a.csv").write_text("id,name\n1,x\n2,y\n")
     ingest_csv(spark, str(src), SCHEMA, out, ck)
     assert sorted(tuple(r) for r in read_table(spark, out).collect()) == [(1, "x"), (2, "y"), (3, "z")]
+
+
+def test_log_stream_hears_of_new_files_in_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "FILES_AT_ONCE", 2)
+    folder, typed, rejected, ck = (str(tmp_path / x) for x in ("logs", "typed", "rejected", "ck"))
+    loaded = lambda: sorted(r[0] for r in logs.read_typed(spark, typed).select("log_file_name").collect())
+
+    def deliver(*names):
+        for name in names:
+            (tmp_path / "logs" / name).parent.mkdir(parents=True, exist_ok=True)
+            # Made-up log documents.
+            (tmp_path / "logs" / name).write_text('[{"user_login":"someone"}]' if "bad" not in name else "{")
+
+    deliver("a/1.json", "a/2.json", "b/3.json", "b/bad.json", "c/4.json")
+    query = logs.ingest(spark, folder, typed, rejected, ck)
+    assert loaded() == ["a/1.json", "a/2.json", "b/3.json", "c/4.json"]
+    assert max(p["numInputRows"] for p in query.recentProgress) < 10
+    assert len(list((tmp_path / "ck" / "arrivals").glob("part-*.parquet"))) == 4  # An empty one, and one for each folder.
+    deliver("b/5.json", "d/6.json")
+    logs.ingest(spark, folder, typed, rejected, ck)
+    logs.ingest(spark, folder, typed, rejected, ck)
+    assert loaded() == ["a/1.json", "a/2.json", "b/3.json", "b/5.json", "c/4.json", "d/6.json"]
+    assert [r["log_file_name"] for r in spark.read.parquet(rejected).collect()] == ["b/bad.json"]
+
+
+def test_log_stream_that_keeps_running_takes_later_files(spark, tmp_path):
+    folder, typed = tmp_path / "logs", str(tmp_path / "typed")
+    folder.mkdir()
+    # Made-up log documents.
+    (folder / "1.json").write_text('[{"user_login":"someone"}]')
+    query = logs.ingest(spark, str(folder), typed, str(tmp_path / "rejected"), str(tmp_path / "ck"), every="1 second")
+    query.processAllAvailable()
+    (folder / "2.json").write_text('[{"user_login":"someone else"}]')
+    until = time.time() + 60
+    while time.time() < until and not (tmp_path / "typed" / "batch=2" / "_SUCCESS").exists():
+        time.sleep(0.5)
+    query.stop()
+    assert sorted(r["log_file_name"] for r in logs.read_typed(spark, typed).collect()) == ["1.json", "2.json"]
