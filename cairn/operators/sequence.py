@@ -1,10 +1,10 @@
 """Order-dependent operators that stay distributed when one key is huge.
 
 ``with_next`` is ``lead()`` over ``partitionBy(keys).orderBy(order)`` without putting a
-whole key in one task: each key's rows are cut into chunks by a column that never
+huge key in one task: the rows of a key with many are cut into chunks by a column that never
 decreases along the order (an hour number, a point-sequence block), ``lead`` runs per
 (key, chunk), and the last row of each chunk takes the first row of the next
-non-empty chunk of the same key from a small per-chunk summary.
+non-empty chunk of the same key from a small per-chunk summary. Other keys stay whole and need no summary.
 
 ``global_row_number`` numbers all rows of a table in one total order without a
 single-partition window: rows are ranked within buckets of a monotone bucket column,
@@ -20,30 +20,37 @@ from pyspark.sql import functions as F
 
 from cairn.tables import new_location, write_and_reload
 
+#: Most rows of a key that are ordered together, in one task.
+WHOLE_KEY_ROWS = 100_000
+
 
 def with_next(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-              chunk: Column, prefix: str = "next_", materialize: bool = True) -> DataFrame:
+              chunk: Column, prefix: str = "next_", materialize: bool = True,
+              whole: int = WHOLE_KEY_ROWS) -> DataFrame:
     """Add ``<prefix><v>`` for each ``v`` in ``values`` (its value on the following row
     of the same key in ``order``) and ``has_next`` (false on the key's last row).
 
     ``chunk`` must be non-decreasing along ``order`` within a key (for example the
     hour of the first order column). Rows tying on every order column keep an
-    arbitrary relative order, as ``lead`` does.
+    arbitrary relative order, as ``lead`` does. Only keys of more than ``whole`` rows are cut.
 
-    With ``materialize`` the input is first written to the shared folder, so the two
-    branches (rows and per-chunk heads) read stored rows instead of recomputing the
-    input plan twice.
+    With ``materialize`` the input is first written to the shared folder, so the
+    branches (rows, keys to cut and per-chunk heads) read stored rows instead of recomputing the
+    input plan.
     """
     ck = "_chunk"
     base = df.withColumn(ck, chunk)
     if materialize:
         base = write_and_reload(base, new_location(df.sparkSession, "next_in_group"))
+    # Few rows: one for every ``whole`` rows of the input at most.
+    cut = F.broadcast(base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > whole))
     vals = F.struct(*[F.col(v).alias(v) for v in values])
     w = Window.partitionBy(*keys, ck).orderBy(*order)
-    out = base.withColumn("_lead", F.lead(vals).over(w))
+    out = (base.join(cut, keys, "left").withColumn(ck, F.when(F.col("_n").isNotNull(), F.col(ck))).drop("_n")
+           .withColumn("_lead", F.lead(vals).over(w)))
 
     head = F.min(F.struct(F.struct(*[F.col(c) for c in order]).alias("o"), vals.alias("v")))
-    heads = base.groupBy(*keys, ck).agg(head.alias("_head"))
+    heads = base.join(cut, keys).groupBy(*keys, ck).agg(head.alias("_head"))
     wk = Window.partitionBy(*keys).orderBy(ck)
     nxt = heads.select(*keys, ck, F.lead(F.col("_head.v")).over(wk).alias("_next_head"))
 

@@ -62,14 +62,15 @@ def _lead_reference(pdf):
     return pdf
 
 
-def test_with_next_matches_lead_with_a_hot_key(spark):
+@pytest.mark.parametrize("whole", [0, 500, 5000])
+def test_with_next_matches_lead_with_a_hot_key(spark, whole):
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
         k = "hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 30)}"
         rows.append((k, i * 7 + rnd.randint(0, 6), rnd.choice([None, 1.5, 2.5, 3.5])))
     df = spark.createDataFrame(rows, "k string, t long, v double")
-    out = with_next(df, ["k"], ["t"], ["v"], chunk=F.floor(F.col("t") / 500)).toPandas()
+    out = with_next(df, ["k"], ["t"], ["v"], chunk=F.floor(F.col("t") / 500), whole=whole).toPandas()
     ref = _lead_reference(pd.DataFrame(rows, columns=["k", "t", "v"]))
     m = out.merge(ref, on=["k", "t"])
     assert len(m) == len(rows)
@@ -78,6 +79,14 @@ def test_with_next_matches_lead_with_a_hot_key(spark):
     assert same.all()
 
 
+def test_with_next_keeps_keys_with_few_rows_whole(spark):
+    # Rows without a chunk still lead to the next one: only the chunks of busy keys are looked at.
+    rows = spark.range(600).selectExpr("IF(id < 500, 'busy', CAST(id % 50 AS string)) AS k", "id AS t")
+    out = with_next(rows, ["k"], ["t"], ["t"], chunk=F.when(F.col("k") == "busy", F.col("t")), whole=100)
+    assert {(r["t"], r["next_t"]) for r in out.where("has_next").collect()} == (
+        {(t, t + 1) for t in range(499)} | {(t, t + 50) for t in range(500, 550)})
+
+
 def test_global_row_number_equals_a_global_window(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.randint(0, 50) * 1.0) for i in range(500)]
