@@ -19,6 +19,7 @@ from cairn.operators.merge import insert_new, merge_insert
 from cairn.operators.polyline_distance import pair_distances
 from cairn.operators.range_join import explode_into_cells, explode_intervals, interval_join
 from cairn.operators.sequence import global_row_number, with_next
+from cairn.plans.logs import enhance
 from cairn.plans.text import apply_text_model
 from cairn.sources.delimited import validate
 
@@ -55,6 +56,17 @@ def test_interval_join_compares_a_point_with_few_ranges_of_a_dense_block(spark):
     assert cells.count() < 2 * 8192
 
 
+def test_enhance_computes_address_number_and_local_time_once(spark):
+    typed = spark.createDataFrame([("1.2.3.4", "a", "login", dt.datetime(2025, 1, 1, 12))],
+                                  "ip_address string, user_login string, user_event string, datetime_iso8601 timestamp_ntz")
+    ranges = spark.createDataFrame([(16909056, 16909064, "x", "y", "US", "America/Denver")],
+                                   "start_ip_int long, end_ip_int long, city string, region string, country string, timezone string")
+    found = enhance(typed, ranges).where("game_event_ltz IS NOT NULL")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("convert_timezone(") == 1
+    assert [r["loc_hour"] for r in found.collect()] == [5]
+
+
 def _lead_reference(pdf):
     pdf = pdf.sort_values(["k", "t"])
     pdf["nv"] = pdf.groupby("k")["v"].shift(-1)
